@@ -302,3 +302,100 @@ def similar_travelers(legs: DataFrame, min_shared: int = 2, threshold: float = 0
     return scored.where(F.col("jaccard") >= threshold).select(
         F.col("p1").alias("passengerId1"), F.col("p2").alias("passengerId2"), "shared", "jaccard"
     )
+
+
+# DuckDB statements of the same results over ``flight_legs``, used by the tests
+# as an independent check.
+
+_PAIRS_SQL = """
+WITH pf AS (
+  SELECT passenger_id, flight_id, MIN(flight_date) AS fd, MAX(flight_date) AS ld
+  FROM flight_legs WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL
+  GROUP BY passenger_id, flight_id
+), pr AS (
+  SELECT a.passenger_id AS p1, b.passenger_id AS p2, a.flight_id, least(a.fd, b.fd) AS d, greatest(a.ld, b.ld) AS l
+  FROM pf a JOIN pf b ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id
+)
+"""
+
+SHARED_FLIGHTS_SQL = _PAIRS_SQL + "SELECT p1, p2, flight_id AS flightId, d AS date FROM pr"
+
+_SUMMARY_SELECT = """
+SELECT p1 AS passengerId1, p2 AS passengerId2, COUNT(*) AS numberOfFlightsTogether,
+       list(flight_id ORDER BY flight_id) AS flightsFlownTogether, MIN(d) AS "from", MAX(l) AS "to"
+FROM pr GROUP BY p1, p2
+"""
+
+PAIR_SUMMARY_SQL = _PAIRS_SQL + _SUMMARY_SELECT
+
+FLOWN_TOGETHER_SQL = (
+    _PAIRS_SQL
+    + _SUMMARY_SELECT
+    + "HAVING COUNT(*) >= 3 AND MIN(d) > DATE '2017-10-01' AND MAX(l) < DATE '2017-10-31'"
+)
+
+FREQUENT_COMPANIONS_SQL = _PAIRS_SQL + _SUMMARY_SELECT + "HAVING COUNT(*) >= 3"
+
+FLOWN_TOGETHER_WINDOW_ONLY_SQL = _PAIRS_SQL + """
+SELECT p1 AS passengerId1, p2 AS passengerId2, COUNT(*) AS numberOfFlightsTogether,
+       list(flight_id ORDER BY flight_id) AS flightsFlownTogether, MIN(d) AS "from", MAX(d) AS "to"
+FROM pr WHERE d > DATE '2017-10-01' AND d < DATE '2017-10-31'
+GROUP BY p1, p2 HAVING COUNT(*) >= 3
+"""
+
+PAIRS_ON_FLIGHT_SQL = """
+WITH p AS (SELECT DISTINCT passenger_id FROM flight_legs WHERE flight_id = 0 AND passenger_id IS NOT NULL)
+SELECT CAST(0 AS BIGINT) AS flightId, a.passenger_id AS p1, b.passenger_id AS p2
+FROM p a JOIN p b ON a.passenger_id < b.passenger_id
+"""
+
+PASSENGER_FLIGHTS_SQL = """
+SELECT passenger_id, flight_id, COUNT(*) AS copies, MIN(flight_date) AS first_date, MAX(flight_date) AS last_date
+FROM flight_legs WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL
+GROUP BY passenger_id, flight_id
+"""
+
+_COUNTS_SQL = _PAIRS_SQL + ", pc AS (SELECT p1, p2, COUNT(*) AS shared FROM pr GROUP BY p1, p2)\n"
+
+PAIR_KEYS_SQL = _COUNTS_SQL + """
+SELECT p1 AS passengerId1, p2 AS passengerId2, CAST(p1 AS VARCHAR) || CAST(p2 AS VARCHAR) AS pair_key,
+       COUNT(*) OVER (PARTITION BY CAST(p1 AS VARCHAR) || CAST(p2 AS VARCHAR)) > 1 AS key_collides
+FROM pc
+"""
+
+_BOTH_SQL = _COUNTS_SQL + """, bd AS (
+  SELECT p1 AS passenger_id, p2 AS companion_id, shared FROM pc
+  UNION ALL SELECT p2, p1, shared FROM pc
+)
+"""
+
+COMPANION_DEGREE_SQL = _BOTH_SQL + """
+SELECT passenger_id, COUNT(*) AS companions, MAX(shared) AS max_shared FROM bd GROUP BY passenger_id
+"""
+
+TOP_COMPANIONS_SQL = _BOTH_SQL + """
+SELECT passenger_id, rank, companion_id, shared AS shared_flights FROM (
+  SELECT passenger_id, companion_id, shared,
+         CAST(ROW_NUMBER() OVER (PARTITION BY passenger_id ORDER BY shared DESC, companion_id) AS INTEGER) AS rank
+  FROM bd
+) WHERE rank <= 3
+"""
+
+COMPANION_MILESTONES_SQL = _PAIRS_SQL + """
+, dd AS (SELECT p1, p2, d, COUNT(*) AS n FROM pr WHERE d IS NOT NULL GROUP BY p1, p2, d)
+, run AS (SELECT p1, p2, d, SUM(n) OVER (PARTITION BY p1, p2 ORDER BY d) AS by_then FROM dd)
+SELECT p1 AS passengerId1, p2 AS passengerId2, MIN(d) AS milestone_date,
+       CAST(arg_min(by_then, d) AS BIGINT) AS flights_by_then
+FROM run WHERE by_then >= 3 GROUP BY p1, p2
+"""
+
+SIMILAR_TRAVELERS_SQL = _COUNTS_SQL + """
+, sz AS (
+  SELECT passenger_id, COUNT(DISTINCT flight_id) AS size FROM flight_legs
+  WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL GROUP BY passenger_id
+)
+SELECT p1 AS passengerId1, p2 AS passengerId2, shared,
+       CAST(shared AS DOUBLE) / CAST(a.size + b.size - shared AS DOUBLE) AS jaccard
+FROM pc JOIN sz a ON a.passenger_id = pc.p1 JOIN sz b ON b.passenger_id = pc.p2
+WHERE shared >= 2 AND CAST(shared AS DOUBLE) / CAST(a.size + b.size - shared AS DOUBLE) >= 0.5
+"""

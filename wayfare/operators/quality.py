@@ -91,3 +91,59 @@ def unnamed_flyers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     )
     listed = passengers.where(F.col("passenger_id").isNotNull()).select("passenger_id").distinct()
     return flown.join(listed, "passenger_id", "left_anti")
+
+
+# DuckDB statements of the same results, used by the tests as an independent check.
+
+LEGS_BETWEEN_DATES_SQL = """
+SELECT * FROM flight_legs WHERE flight_date > DATE '2017-10-01' AND flight_date < DATE '2017-10-31'
+"""
+
+DUPLICATE_LEGS_REPORT_SQL = """
+WITH g AS (
+  SELECT passenger_id, flight_id, COUNT(*) AS rows, COUNT(DISTINCT flight_date) AS distinct_dates
+  FROM flight_legs WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL
+  GROUP BY passenger_id, flight_id HAVING COUNT(*) >= 2
+), d AS (
+  SELECT passenger_id, flight_id, COUNT(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM flight_legs WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL)
+  GROUP BY passenger_id, flight_id
+)
+SELECT g.passenger_id, g.flight_id, g.rows, d.distinct_rows, g.distinct_dates
+FROM g JOIN d USING (passenger_id, flight_id)
+"""
+
+FLIGHT_CONFLICTS_REPORT_SQL = """
+WITH dt AS (
+  SELECT flight_id, COUNT(DISTINCT flight_date) AS dates FROM flight_legs
+  WHERE flight_id IS NOT NULL GROUP BY flight_id
+), rt AS (
+  SELECT flight_id, COUNT(*) AS routes FROM (
+    SELECT DISTINCT flight_id, from_country, to_country FROM flight_legs
+    WHERE flight_id IS NOT NULL AND from_country IS NOT NULL AND to_country IS NOT NULL
+  ) GROUP BY flight_id
+)
+SELECT dt.flight_id, dt.dates, coalesce(rt.routes, 0) AS routes
+FROM dt LEFT JOIN rt USING (flight_id)
+WHERE dt.dates >= 2 OR coalesce(rt.routes, 0) >= 2
+"""
+
+PASSENGER_NAME_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT passenger_id, COUNT(*) AS rows FROM passengers WHERE passenger_id IS NOT NULL
+  GROUP BY passenger_id HAVING COUNT(*) >= 2
+), n AS (
+  SELECT passenger_id, COUNT(*) AS distinct_names
+  FROM (SELECT DISTINCT passenger_id, first_name, last_name FROM passengers WHERE passenger_id IS NOT NULL)
+  GROUP BY passenger_id
+)
+SELECT r.passenger_id, r.rows, n.distinct_names FROM r JOIN n USING (passenger_id)
+"""
+
+UNNAMED_FLYERS_SQL = """
+SELECT passenger_id, COUNT(DISTINCT flight_id) AS flights, COUNT(*) AS rows
+FROM flight_legs l
+WHERE passenger_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM passengers p WHERE p.passenger_id = l.passenger_id)
+GROUP BY passenger_id
+"""
