@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import companions, itineraries, quality, traffic
+from wayfare.operators import companions, graphs, itineraries, quality, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_RECORD, conform
 from wayfare.session import apply_recommended_conf, work_folder
@@ -257,3 +257,23 @@ def passengers_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_audit(leg_lines_of(spark, folder), passenger_lines_of(spark, folder))
+
+
+# --- graphs -------------------------------------------------------------------
+
+
+def travel_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.travel_groups(legs_of(spark, folder))
+
+
+def companion_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Hops from the most travelled named passenger (most flights, then lowest id)."""
+    legs = legs_of(spark, folder)
+    source = graphs.most_travelled_passenger(legs)
+    if source is None:
+        return spark.createDataFrame([], "passenger_id bigint, hops int")
+    return graphs.companion_hops(legs, source)
+
+
+def route_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.route_reachability(legs_of(spark, folder))
