@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import companions, graphs, itineraries, quality, traffic
+from wayfare.operators import companions, graphs, itineraries, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_RECORD, conform
 from wayfare.session import apply_recommended_conf, work_folder
@@ -277,3 +277,34 @@ def companion_hops(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_reachability(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.route_reachability(legs_of(spark, folder))
+
+
+# --- estimates ----------------------------------------------------------------
+
+
+def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_flights_per_month(legs_of(spark, folder))
+
+
+def approx_passengers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_passengers_per_country(legs_of(spark, folder))
+
+
+def flights_per_passenger_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.flights_per_passenger_quantiles(legs_of(spark, folder))
+
+
+def heavy_hitter_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_passengers(legs_of(spark, folder))
+
+
+def legs_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.legs_sample(legs_of(spark, folder))
+
+
+def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_pair_count(legs_of(spark, folder))
+
+
+def similar_travelers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.similar_travelers_approx(legs_of(spark, folder))
