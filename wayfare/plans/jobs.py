@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import companions, graphs, itineraries, quality, sketches, traffic
+from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_RECORD, conform
 from wayfare.session import apply_recommended_conf, work_folder
@@ -308,3 +308,18 @@ def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_travelers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.similar_travelers_approx(legs_of(spark, folder))
+
+
+# --- models -------------------------------------------------------------------
+
+
+def next_destination_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.next_destination_model(legs_of(spark, folder))
+
+
+def passenger_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.passenger_segments(legs_of(spark, folder))
+
+
+def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.route_demand_forecast(legs_of(spark, folder))
