@@ -50,7 +50,7 @@ def test_passenger_segments(spark, small):
     rows = jobs.passenger_segments(spark, small).collect()
     (named,) = duckdb.sql(
         f"SELECT COUNT(DISTINCT passenger_id) FROM read_parquet('{small}/flight_legs.parquet')"
-    ).fetchone()
+    ).fetchall()[0]
     assert len(rows) == named == len({r["passenger_id"] for r in rows})
     assert {r["segment"] for r in rows} <= set(range(6))
 
@@ -61,7 +61,7 @@ def test_route_demand_forecast(spark, small):
         f"SELECT COUNT(DISTINCT (from_country, to_country)), MAX(date_trunc('month', flight_date)) "
         f"FROM read_parquet('{small}/flight_legs.parquet') "
         "WHERE flight_date IS NOT NULL AND from_country IS NOT NULL AND to_country IS NOT NULL"
-    ).fetchone()
+    ).fetchall()[0]
     assert len(rows) == 3 * routes
     assert all(r["month"] > last for r in rows)
     assert all(r["forecast_passengers"] >= 0 for r in rows)
