@@ -58,7 +58,7 @@ def test_passenger_segments(spark, small):
 def test_route_demand_forecast(spark, small):
     rows = jobs.route_demand_forecast(spark, small).collect()
     (routes, last) = duckdb.sql(
-        f"SELECT COUNT(DISTINCT (from_country, to_country)), MAX(date_trunc('month', flight_date)) "
+        f"SELECT COUNT(DISTINCT (from_country, to_country)), CAST(MAX(date_trunc('month', flight_date)) AS DATE) "
         f"FROM read_parquet('{small}/flight_legs.parquet') "
         "WHERE flight_date IS NOT NULL AND from_country IS NOT NULL AND to_country IS NOT NULL"
     ).fetchall()[0]
