@@ -8,6 +8,8 @@ write under the shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
@@ -323,3 +325,37 @@ def passenger_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.route_demand_forecast(legs_of(spark, folder))
+
+
+# --- loads --------------------------------------------------------------------
+
+
+def _stable_folder(spark: SparkSession, name: str, folder: str) -> str:
+    """A folder that is the same for every run of a job over the same inputs."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return work_folder(spark, f"{name}/{key}", fresh=False)
+
+
+def legs_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed leg files into a legs table that starts as ``flight_legs``."""
+    root = _stable_folder(spark, "tables/legs_loaded", folder)
+    return ingest.append_landed_legs(
+        spark,
+        legs_of(spark, folder),
+        leg_lines_of(spark, folder),
+        f"{root}/legs",
+        f"{root}/quarantine",
+        f"{root}/loaded_files",
+    )
+
+
+def passengers_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed passenger files into a passenger table that starts as ``passengers``."""
+    root = _stable_folder(spark, "tables/passengers_merged", folder)
+    return ingest.upsert_passengers(spark, passengers_of(spark, folder), passenger_lines_of(spark, folder), root)
+
+
+def pair_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the pair summary of ``flight_legs`` up to date with the landed leg files."""
+    root = _stable_folder(spark, "tables/pair_summary", folder)
+    return ingest.merge_landed_pairs(spark, legs_of(spark, folder), leg_lines_of(spark, folder), root)
