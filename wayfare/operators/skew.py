@@ -13,9 +13,11 @@ the table is always safe to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.session import materialize
+
 SALT = "_salt"
 WAYS = "_ways"
 
@@ -74,3 +76,57 @@ def spread_repartition(df: DataFrame, keys: list[str], rows_per_task: int) -> Da
     hot = hot_keys(df, keys, rows_per_task)
     salted = salt_rows(df, keys, hot)
     return salted.repartition(*[F.col(k) for k in keys], F.col(SALT)).drop(SALT, WAYS)
+
+
+def number_rows(
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    out: str = "row_no",
+    rows_per_task: int = 2_000_000,
+) -> DataFrame:
+    """Number the rows of each ``key`` from 1 in ``order``, splitting hot keys.
+
+    Ordinary keys are numbered with a window partitioned by ``key``.  A hot
+    key would put all its rows in one window task, so hot keys (at most a
+    bounded number, see :func:`hot_keys`) take another path: their rows are
+    range-partitioned on ``(key, order)``, which spreads one key over many
+    tasks in order; each task sorts its slice and gives it consecutive ids;
+    a per-(task, key) summary - at most one row per task plus one per hot
+    key, so it is broadcast - turns those ids into numbers that continue
+    across tasks.  NULL keys form one group.  Ties in ``order`` get
+    consecutive numbers in either order.
+    """
+    window = Window.partitionBy(key).orderBy(*order)
+    hot = materialize(hot_keys(df, [key], rows_per_task))
+    if hot.limit(1).count() == 0:
+        return df.withColumn(out, F.row_number().over(window))
+    tagged = _attach_ways(df, [key], hot)
+    cold = tagged.where(F.col(WAYS) == 1).drop(WAYS)
+    numbered_cold = cold.withColumn(out, F.row_number().over(window))
+
+    warm = tagged.where(F.col(WAYS) > 1).drop(WAYS)
+    ranged = warm.repartitionByRange(F.col(key).asc_nulls_first(), *order).sortWithinPartitions(
+        F.col(key).asc_nulls_first(), *order
+    )
+    with_ids = materialize(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
+    )
+    slices = with_ids.groupBy("_part", key).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(
+        Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = slices.select(
+        F.col("_part").alias("_o_part"),
+        F.col(key).alias("_o_key"),
+        "_first",
+        F.coalesce(before, F.lit(0)).alias("_offset"),
+    )
+    joined = with_ids.join(
+        F.broadcast(offsets),
+        (F.col("_part") == F.col("_o_part")) & F.col(key).eqNullSafe(F.col("_o_key")),
+    )
+    numbered_hot = joined.withColumn(
+        out, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("int")
+    ).drop("_part", "_rid", "_o_part", "_o_key", "_first", "_offset")
+    return numbered_cold.unionByName(numbered_hot)
