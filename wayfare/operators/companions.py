@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.dates import as_date, strictly_between
 from wayfare.functions.keys import pair_key
 from wayfare.operators.skew import SALT, hot_keys, replicate_rows, salt_rows
+from wayfare.session import materialize
 
 # Passengers of one flight handled by one join task before the flight is split.
 PAIR_BLOCK = 4096
@@ -56,16 +57,25 @@ def pairs_of(aboard: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """All unordered pairs of passengers sharing a flight in ``aboard``.
 
     ``aboard`` holds one row per (passenger_id, flight_id) with
-    ``first_date`` and ``last_date``.  Output: ``p1 < p2, flightId, date``
+    ``first_date`` and ``last_date``.  It is stored once in the checkpoint
+    folder, so the hot-flight check and both sides of the self-join read the
+    stored rows instead of recomputing them.  When no flight is hot the join
+    is a plain self-join on the flight.  Output: ``p1 < p2, flightId, date``
     (the earliest of both passengers' dates) and ``last`` (the latest).
     """
-    hot = hot_keys(aboard, ["flight_id"], block)
-    left = salt_rows(aboard, ["flight_id"], hot, by=F.col("passenger_id")).alias("a")
-    right = replicate_rows(aboard, ["flight_id"], hot).alias("b")
+    aboard = materialize(aboard)
+    hot = materialize(hot_keys(aboard, ["flight_id"], block))
+    if hot.limit(1).count() == 0:
+        left, right = aboard.alias("a"), aboard.alias("b")
+        same_block = F.lit(True)
+    else:
+        left = salt_rows(aboard, ["flight_id"], hot, by=F.col("passenger_id")).alias("a")
+        right = replicate_rows(aboard, ["flight_id"], hot).alias("b")
+        same_block = F.col(f"a.{SALT}") == F.col(f"b.{SALT}")
     joined = left.join(
         right,
         (F.col("a.flight_id") == F.col("b.flight_id"))
-        & (F.col(f"a.{SALT}") == F.col(f"b.{SALT}"))
+        & same_block
         & (F.col("a.passenger_id") < F.col("b.passenger_id")),
     )
     return joined.select(
