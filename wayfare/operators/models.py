@@ -259,3 +259,36 @@ def prediction_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.agg(
         F.avg((F.col("predicted_country") == F.col("actual_country")).cast("double")).alias("accuracy")
     )
+
+
+# DuckDB statement of the same forecast, used by the tests as an exact check.
+ROUTE_DEMAND_FORECAST_SQL = """
+WITH d AS (
+  SELECT from_country, to_country, CAST(date_trunc('month', flight_date) AS DATE) AS month, passenger_id
+  FROM flight_legs
+  WHERE flight_date IS NOT NULL AND from_country IS NOT NULL AND to_country IS NOT NULL
+), m AS (
+  SELECT from_country, to_country, month, COUNT(DISTINCT passenger_id) AS passengers FROM d GROUP BY 1, 2, 3
+), lm AS (
+  SELECT MAX(month) AS last FROM d
+), g AS (
+  SELECT from_country, to_country,
+         SUM(CASE WHEN month >= lm.last - INTERVAL 2 MONTH THEN passengers END) AS recent,
+         SUM(CASE WHEN month >= lm.last - INTERVAL 14 MONTH AND month <= lm.last - INTERVAL 12 MONTH
+                  THEN passengers END) AS earlier
+  FROM m, lm GROUP BY from_country, to_country
+), f AS (
+  SELECT g.from_country, g.to_country, CAST(lm.last + s.step * INTERVAL 1 MONTH AS DATE) AS month,
+         g.recent, g.earlier
+  FROM g, lm, (SELECT unnest([1, 2, 3]) AS step) s
+)
+SELECT f.from_country, f.to_country, f.month,
+       CASE WHEN ly.passengers IS NOT NULL AND f.earlier > 0 AND f.recent IS NOT NULL
+            THEN ly.passengers * (CAST(f.recent AS DOUBLE) / CAST(f.earlier AS DOUBLE))
+            ELSE CAST(coalesce(f.recent, 0) AS DOUBLE) / 3.0 END AS forecast_passengers,
+       CASE WHEN ly.passengers IS NOT NULL AND f.earlier > 0 AND f.recent IS NOT NULL
+            THEN 'seasonal' ELSE 'level' END AS basis
+FROM f LEFT JOIN m ly
+  ON ly.from_country = f.from_country AND ly.to_country = f.to_country
+ AND ly.month = CAST(f.month - INTERVAL 12 MONTH AS DATE)
+"""
