@@ -131,3 +131,20 @@ def test_merge_is_idempotent(spark):
     twice = ingest.merge_pair_summaries(once, delta)
     assert spark_rows(once) == spark_rows(twice)
     assert once.first()["numberOfFlightsTogether"] == 3
+
+
+def test_quarantine_splits_accepted_and_rejected(spark, odd, scratch):
+    from wayfare.schemas import LEGS_CSV_TO_TABLE
+    from wayfare.sources.landing import leg_line_verdicts
+
+    lines = [tuple(r) for r in jobs.leg_lines_of(spark, odd).collect()]
+    verdicts = ref.leg_verdicts(lines)
+    got = ingest.quarantine(
+        leg_line_verdicts(jobs.leg_lines_of(spark, odd)), f"{scratch}/ok", f"{scratch}/bad", LEGS_CSV_TO_TABLE
+    )
+    assert spark_rows(got) == Counter(verdicts)
+    good = spark.read.parquet(f"{scratch}/ok")
+    assert good.columns[:5] == ["passenger_id", "flight_id", "from_country", "to_country", "flight_date"]
+    assert good.count() == sum(1 for _, n, ok, _ in verdicts if ok and n != 1)
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert Counter(r["reason"] for r in bad.collect()) == Counter(r for _, _, ok, r in verdicts if not ok)

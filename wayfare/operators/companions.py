@@ -138,13 +138,28 @@ def flown_together(
 
     The window is tested on the pair's whole shared history after it is
     summarized: one shared flight outside ``(start, end)`` drops the pair, both
-    bounds are excluded, and a NULL first or last date drops it too.
+    bounds are excluded, and a NULL first or last date drops it too.  Every
+    flight of a pair that passes lies inside the window, so flight ids are
+    collected only from rows inside it; the aggregate builds arrays for the
+    few pairs near the window instead of for every pair.
     """
-    summary = pair_summary(legs)
+    lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
+    inside = (F.col("date") > lo) & (F.col("last") < hi)
+    summary = shared_flight_rows(legs).groupBy("p1", "p2").agg(
+        F.count(F.lit(1)).alias("numberOfFlightsTogether"),
+        F.sort_array(F.collect_list(F.when(inside, F.col("flightId")))).alias("flightsFlownTogether"),
+        F.min("date").alias("from"),
+        F.max("last").alias("to"),
+    )
     return summary.where(
-        (F.col("numberOfFlightsTogether") >= at_least)
-        & (F.col("from") > F.lit(as_date(start)))
-        & (F.col("to") < F.lit(as_date(end)))
+        (F.col("numberOfFlightsTogether") >= at_least) & (F.col("from") > lo) & (F.col("to") < hi)
+    ).select(
+        F.col("p1").alias("passengerId1"),
+        F.col("p2").alias("passengerId2"),
+        "numberOfFlightsTogether",
+        "flightsFlownTogether",
+        "from",
+        "to",
     )
 
 

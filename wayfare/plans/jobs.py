@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
-from wayfare.schemas import LEGS_RECORD, conform
+from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
 from wayfare.session import apply_recommended_conf, work_folder
 from wayfare.sources import landing, sinks
 from wayfare.sources.tables import read_legs, read_lines, read_passengers, read_table, table_path
@@ -249,12 +249,14 @@ def passengers_csv_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def legs_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = landing.leg_line_verdicts(leg_lines_of(spark, folder))
-    return ingest.quarantine(verdicts, work_folder(spark, "quarantine/legs"))
+    out = work_folder(spark, "landing/legs")
+    return ingest.quarantine(verdicts, f"{out}/accepted", f"{out}/quarantine", LEGS_CSV_TO_TABLE)
 
 
 def passengers_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = landing.passenger_line_verdicts(passenger_lines_of(spark, folder))
-    return ingest.quarantine(verdicts, work_folder(spark, "quarantine/passengers"))
+    out = work_folder(spark, "landing/passengers")
+    return ingest.quarantine(verdicts, f"{out}/accepted", f"{out}/quarantine", PASSENGERS_CSV_TO_TABLE)
 
 
 def landing_load_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ PASSENGERS_CSV = StructType(
 LEGS_CSV_HEADER = "passengerId,flightId,from,to,date"
 PASSENGERS_CSV_HEADER = "passengerId,firstName,lastName"
 
-# Rename map from landed CSV names to stored table names.
+# Rename maps from landed CSV names to stored table names.
 LEGS_CSV_TO_TABLE = {
     "passengerId": "passenger_id",
     "flightId": "flight_id",
@@ -67,6 +67,12 @@ LEGS_CSV_TO_TABLE = {
     "date": "flight_date",
 }
 
+PASSENGERS_CSV_TO_TABLE = {
+    "passengerId": "passenger_id",
+    "firstName": "first_name",
+    "lastName": "last_name",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a column its record type requires."""
