@@ -55,3 +55,8 @@ def odd(data_dir: str) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="wayfare-test-")
+
+
+@pytest.fixture(scope="session")
+def spark_for_properties(spark: SparkSession) -> SparkSession:
+    return spark
