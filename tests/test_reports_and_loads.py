@@ -148,3 +148,29 @@ def test_quarantine_splits_accepted_and_rejected(spark, odd, scratch):
     assert good.count() == sum(1 for _, n, ok, _ in verdicts if ok and n != 1)
     bad = spark.read.parquet(f"{scratch}/bad")
     assert Counter(r["reason"] for r in bad.collect()) == Counter(r for _, _, ok, r in verdicts if not ok)
+
+
+def test_csv_file_readers(spark, scratch):
+    from wayfare.sources.tables import read_legs_csv, read_passengers_csv
+
+    # Made-up landed files: a header with other names, a bad id, a bad date.
+    os.makedirs(f"{scratch}/legs")
+    with open(f"{scratch}/legs/a.csv", "w", encoding="utf-8") as handle:
+        handle.write("a,b,c,d,e\n1,10,fr,uk,2017-01-05\nx,11,uk,fr,2017-02-01\n3,12,fr,,not-a-date\n")
+    got = Counter(tuple(r) for r in read_legs_csv(spark, f"{scratch}/legs").collect())
+    assert got == Counter([
+        (1, 10, "fr", "uk", dt_date("2017-01-05")),
+        (None, 11, "uk", "fr", dt_date("2017-02-01")),
+        (3, 12, "fr", None, None),
+    ])
+    os.makedirs(f"{scratch}/names")
+    with open(f"{scratch}/names/p.csv", "w", encoding="utf-8") as handle:
+        handle.write('passengerId,firstName,lastName\n7," Ann ","O""Hare"\n8,Bo,\n')
+    names = {r[0]: (r[1], r[2]) for r in read_passengers_csv(spark, f"{scratch}/names").collect()}
+    assert names == {7: (" Ann ", 'O"Hare'), 8: ("Bo", None)}
+
+
+def dt_date(text):
+    import datetime
+
+    return datetime.date.fromisoformat(text)
