@@ -1,4 +1,4 @@
-"""Landed-line parsing, validation and audit against the reference reading."""
+"""Landed-line parsing, validation and audit against a plain character-by-character reading."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from tests import reference_csv as ref
+from tests import plain_csv as ref
 from tests.compare import spark_rows
 from wayfare.plans import jobs
 from wayfare.sources import landing

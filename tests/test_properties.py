@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference_csv as ref
+from tests import plain_csv as ref
 from tests.compare import spark_rows
 from wayfare.functions.csv_fields import split_fields, unquote, unterminated_quote
 from wayfare.operators import companions, itineraries, quality, traffic
@@ -104,7 +104,7 @@ FIELD_TEXT = st.text(alphabet=['a', 'b', ',', '"', ' ', '1', '-', '\r'], max_siz
 
 @settings(max_examples=60, deadline=None)
 @given(lines=st.lists(FIELD_TEXT, min_size=1, max_size=20))
-def test_field_splitting_matches_reference(spark_for_properties, lines):
+def test_field_splitting_matches_plain_reading(spark_for_properties, lines):
     df = spark_for_properties.createDataFrame([(x,) for x in lines], "line string")
     fields = df.select(
         "line",
@@ -125,7 +125,7 @@ LINE_PART = st.sampled_from(
 
 @settings(max_examples=40, deadline=None)
 @given(parts=st.lists(st.lists(LINE_PART, max_size=12).map("".join), min_size=1, max_size=15))
-def test_leg_parsing_matches_reference(spark_for_properties, parts):
+def test_leg_parsing_matches_plain_reading(spark_for_properties, parts):
     from wayfare.sources.landing import leg_line_verdicts, read_leg_lines
 
     rows = [("f.csv", i + 2, line) for i, line in enumerate(parts)]

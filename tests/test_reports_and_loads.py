@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests import reference_csv as ref
+from tests import plain_csv as ref
 from tests.compare import spark_rows
 from wayfare.operators.companions import pair_summary
 from wayfare.plans import ingest, jobs, reports
