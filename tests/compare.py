@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -33,7 +34,10 @@ def duckdb_rows(sql: str, folder: str) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')"
+                        if os.path.isdir(f"{folder}/{t}.parquet")
+                        else f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()
     return Counter(tuple(_norm(v) for v in row) for row in rows)
