@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
-from wayfare.session import apply_recommended_conf, work_folder
+from wayfare.session import RECOMMENDED_CONF, work_folder
 from wayfare.sources import landing, sinks
 from wayfare.sources.tables import read_legs, read_lines, read_passengers, read_table, table_path
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def legs_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_legs(spark, table_path(folder, "flight_legs"))
 
@@ -138,8 +141,12 @@ def passenger_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legs_partitioned_table(spark: SparkSession, folder: str, name: str = "legs_by_passenger") -> DataFrame:
-    """Write the legs as a catalog table partitioned by passenger; read it back."""
-    apply_recommended_conf(spark)
+    """Write the legs as a catalog table partitioned by passenger; read it back.
+
+    Listing one directory per passenger runs as a Spark job; it is given a
+    few hundred tasks that each list many directories.
+    """
+    spark.conf.set(LISTING_PARALLELISM, RECOMMENDED_CONF[LISTING_PARALLELISM])
     sinks.write_partitioned_table(
         legs_of(spark, folder), name, "passenger_id", path=work_folder(spark, f"tables/{name}")
     )
