@@ -46,3 +46,8 @@ def test_hot_flight_pairs_split_into_blocks(spark, skewed):
     rows = companions.pairs_of(aboard, block=64)
     assert_same(rows.select("p1", "p2", "flightId", "date"), companions.SHARED_FLIGHTS_SQL, skewed)
     assert_same(companions.summarize_pairs(rows), companions.PAIR_SUMMARY_SQL, skewed)
+
+
+def test_return_trips_with_hot_passenger(spark, skewed):
+    legs = jobs.legs_of(spark, skewed)
+    assert_same(itineraries.return_trips(legs, legs_per_task=100), itineraries.RETURN_TRIPS_SQL, skewed)

@@ -368,3 +368,7 @@ def pair_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the pair summary of ``flight_legs`` up to date with the landed leg files."""
     root = _stable_folder(spark, "tables/pair_summary", folder)
     return ingest.merge_landed_pairs(spark, legs_of(spark, folder), leg_lines_of(spark, folder), root)
+
+
+def return_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return itineraries.return_trips(legs_of(spark, folder))
