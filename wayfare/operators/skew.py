@@ -7,8 +7,8 @@ an ordinary partial aggregate and give their rows a salt, so that a
 repartition or a join spreads each hot key over several tasks.
 
 The hot-key table has a proven size bound: a key is hot only when it holds at
-least ``1 / max_keys`` of all rows, so fewer than ``max_keys`` keys qualify and
-the table is always safe to broadcast.
+least ``1 / max_keys`` of all rows, so at most ``max_keys`` keys qualify (65,536
+by default, about a megabyte) and the table is always safe to broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SALT = "_salt"
 WAYS = "_ways"
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int, max_keys: int = 4096) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int, max_keys: int = 65_536) -> DataFrame:
     """Keys holding at least ``rows_per_task`` rows and ``1/max_keys`` of all rows.
 
     Output: the key columns and ``_ways``, the number of tasks the key's rows
