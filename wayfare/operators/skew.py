@@ -105,10 +105,11 @@ def number_rows(
     cold = tagged.where(F.col(WAYS) == 1).drop(WAYS)
     numbered_cold = cold.withColumn(out, F.row_number().over(window))
 
-    warm = tagged.where(F.col(WAYS) > 1).drop(WAYS)
-    ranged = warm.repartitionByRange(F.col(key).asc_nulls_first(), *order).sortWithinPartitions(
-        F.col(key).asc_nulls_first(), *order
-    )
+    # A row id after the order keys lets range partitioning split even a
+    # large group of identical rows.
+    warm = tagged.where(F.col(WAYS) > 1).drop(WAYS).withColumn("_tie", F.monotonically_increasing_id())
+    ranged_order = [F.col(key).asc_nulls_first(), *order, F.col("_tie")]
+    ranged = warm.repartitionByRange(*ranged_order).sortWithinPartitions(*ranged_order).drop("_tie")
     with_ids = materialize(
         ranged.withColumn("_part", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
     )
