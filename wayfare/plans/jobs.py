@@ -160,16 +160,19 @@ def origin_runs(spark: SparkSession, folder: str, name: str = "legs_by_passenger
 
 
 def legs_table_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the legs partitioned by ``yyyy-MM`` of the flight day and read them back."""
     path = work_folder(spark, "tables/legs_by_month")
     return tables.write_legs_by_month(spark, legs_of(spark, folder), path)
 
 
 def legs_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the legs as files that, read in name order, are sorted by flight day."""
     path = work_folder(spark, "exports/legs_sorted")
     return tables.export_sorted_legs(spark, legs_of(spark, folder), path)
 
 
 def legs_schema_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """The legs checked against the leg record type by name and returned in its exact shape."""
     return conform(legs_of(spark, folder), LEGS_RECORD)
 
 
@@ -247,26 +250,31 @@ def unnamed_flyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legs_csv_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed leg lines parsed permissively with the legs CSV layout."""
     return landing.read_leg_lines(leg_lines_of(spark, folder))
 
 
 def passengers_csv_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed passenger lines parsed permissively with the passenger CSV layout."""
     return landing.read_passenger_lines(passenger_lines_of(spark, folder))
 
 
 def legs_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every landed leg line; store accepted lines as legs and rejected ones with a reason."""
     verdicts = landing.leg_line_verdicts(leg_lines_of(spark, folder))
     out = work_folder(spark, "landing/legs")
     return ingest.quarantine(verdicts, f"{out}/accepted", f"{out}/quarantine", LEGS_CSV_TO_TABLE)
 
 
 def passengers_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every landed passenger line; store accepted lines and rejected ones with a reason."""
     verdicts = landing.passenger_line_verdicts(passenger_lines_of(spark, folder))
     out = work_folder(spark, "landing/passengers")
     return ingest.quarantine(verdicts, f"{out}/accepted", f"{out}/quarantine", PASSENGERS_CSV_TO_TABLE)
 
 
 def landing_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, empty lines, header, accepted and rejected lines, identical copies."""
     return landing.landing_audit(leg_lines_of(spark, folder), passenger_lines_of(spark, folder))
 
 
