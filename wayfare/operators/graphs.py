@@ -37,14 +37,21 @@ def _small_star(parents: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).where(F.col("node") != F.col("parent")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _unsettled(parents: DataFrame) -> DataFrame:
+    """Nodes with several parents, or whose parent has a parent itself."""
+    several = parents.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    children = parents.select(F.col("node").alias("parent")).distinct()
+    return several.unionByName(parents.join(children, "parent", "left_semi").select("node"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
     ``edges`` has columns ``a, b``.  Uses the alternating large-star and
     small-star rounds of Kiveris et al. (2014), which converge in a
     logarithmic number of rounds; each round works on the edge list only,
     with no per-component gathering.  The graph has converged when every
-    edge points from a node to a parent that has no parent itself.
+    node has one parent and no parent has a parent itself.
     Output: ``node, component``.
     """
     parents = materialize(
@@ -52,13 +59,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    while _unsettled(parents).limit(1).count():
         parents = materialize(_small_star(_large_star(parents)))
-        children = parents.select(F.col("node").alias("parent")).distinct()
-        if parents.join(children, "parent", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     roots = parents.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
     return parents.select("node", F.col("parent").alias("component")).unionByName(roots)
 
