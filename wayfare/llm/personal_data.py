@@ -313,28 +313,39 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
         size += n
 
 
-def annotate(
-    docs: DataFrame, examples: list[str] = EXAMPLES, doc: str = "doc_id", text: str = "text", redacted: bool = False
-) -> DataFrame:
-    """Per input row: the id and ``spans``; with ``redacted`` also the text without them.
+def annotate(docs: DataFrame, examples: list[str] = EXAMPLES, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per input row: the id and ``spans``.
 
     ``examples`` is the labelled table the random field is trained from.  Null
-    and empty texts have no spans (and an empty redacted text); repeated rows are
-    repeated in the result.  Other input columns are left out.
+    and empty texts have no spans; repeated rows are repeated in the result.
+    Other input columns are left out.
     """
     model = ConditionalRandomField.train(examples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _chunks(batch.column(1)):
-                spans = find_spans(model, texts)
-                columns = [
-                    batch.column(0).slice(start, len(texts)),
-                    pa.array([[s._asdict() for s in row] for row in spans], _SPANS),
-                ]
-                if redacted:
-                    columns.append(pa.array([redact(t, s) for t, s in zip(texts, spans, strict=True)], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, [doc, "spans", text][: len(columns)])
+                spans = [[s._asdict() for s in row] for row in find_spans(model, texts)]
+                ids = batch.column(0).slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(spans, _SPANS)], [doc, "spans"])
 
     schema = f"`{doc}` {dict(docs.dtypes)[doc]}, spans array<struct<start:bigint,end:bigint,kind:string,fixed:boolean>>"
-    return docs.select(doc, text).mapInArrow(run, schema + (f", `{text}` string" if redacted else ""))
+    return docs.select(doc, text).mapInArrow(run, schema)
+
+
+def redacted(docs: DataFrame, examples: list[str] = EXAMPLES, text: str = "text") -> DataFrame:
+    """``docs`` with personal data replaced in ``text``; all else stays, and null stays null."""
+    model = ConditionalRandomField.train(examples)
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in _chunks(batch.column(place)):
+                part = batch.slice(start, len(texts))
+                clean = [redact(t, s) for t, s in zip(texts, find_spans(model, texts), strict=True)]
+                present = part.column(place).is_valid().to_pylist()
+                clean = pa.array([c if p else None for c, p in zip(clean, present, strict=True)], pa.string())
+                columns = [clean if i == place else c for i, c in enumerate(part.columns)]
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -29,8 +29,10 @@ from wayfare.session import work_folder
 
 LENGTH = 100  # bytes that must be equal
 ANCHOR = 32  # bytes
+# Removes the shuffle files of a query as soon as its result is written.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE = 1 << 18  # windows worked on at once, which bounds a task's memory
-_PLACE = np.uint64(127)  # low bits that hold a position while anchors are chosen
+_PLACE = np.uint64((1 << 19) - 1)  # low bits that hold a position while anchors are chosen
 
 
 def refine(bucket: np.ndarray, offset: int) -> np.ndarray:
@@ -52,14 +54,15 @@ def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stretches(anchor: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the stretches of windows with one anchor, and where each anchor stands."""
-    places = np.arange(len(anchor), dtype=np.uint64)
-    low = (anchor & ~_PLACE) | (places & _PLACE)
+    """Starts of the stretches of windows with one anchor, and where each anchor stands.
+
+    Of equal buckets in a window the leftmost is the anchor.
+    """
+    low = (anchor & ~_PLACE) | np.arange(len(anchor), dtype=np.uint64)
     for width in (1, 2, 4, 8, 16, 32):
         low = np.minimum(low[:-width], low[width:])
     low = np.minimum(low[:windows], low[LENGTH - ANCHOR + 1 - 64 :][:windows])
-    start = np.arange(windows)
-    at = start + ((low & _PLACE).astype(np.int64) - start) % 128
+    at = (low & _PLACE).astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     return starts, at[starts]
 
@@ -134,9 +137,14 @@ def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder, so that its shuffle files can go before the next step."""
-    folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    spark = df.sparkSession
+    folder, before = work_folder(spark, name), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(folder)
 
 
 def _repeats(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
