@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import as_date, strictly_between
 from wayfare.functions.keys import pair_key
-from wayfare.operators.skew import SALT, hot_keys, replicate_rows, salt_rows
 from wayfare.session import materialize
 
 # Passengers of one flight handled by one join task before the flight is split.
@@ -58,24 +57,26 @@ def pairs_of(aboard: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
 
     ``aboard`` holds one row per (passenger_id, flight_id) with
     ``first_date`` and ``last_date``.  It is stored once in the checkpoint
-    folder, so the hot-flight check and both sides of the self-join read the
-    stored rows instead of recomputing them.  When no flight is hot the join
-    is a plain self-join on the flight.  Output: ``p1 < p2, flightId, date``
-    (the earliest of both passengers' dates) and ``last`` (the latest).
+    folder, so both sides of the self-join read the stored rows.  Passengers of
+    a flight are dealt into blocks of about ``block``, as many as its own size
+    asks for, and every two blocks meet in a join key of their own.  A task so
+    pairs at most one block with another, however full the flight.  Output:
+    ``p1 < p2, flightId, date`` (the earliest of both passengers' dates) and
+    ``last`` (the latest).
     """
-    aboard = materialize(aboard)
-    hot = materialize(hot_keys(aboard, ["flight_id"], block))
-    if hot.limit(1).count() == 0:
-        left, right = aboard.alias("a"), aboard.alias("b")
-        same_block = F.lit(True)
-    else:
-        left = salt_rows(aboard, ["flight_id"], hot, by=F.col("passenger_id")).alias("a")
-        right = replicate_rows(aboard, ["flight_id"], hot).alias("b")
-        same_block = F.col(f"a.{SALT}") == F.col(f"b.{SALT}")
-    joined = left.join(
-        right,
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("flight_id")) / F.lit(block)).cast("int")
+    dealt = aboard.withColumn("_blocks", blocks).withColumn(
+        "_block", F.pmod(F.xxhash64("passenger_id"), F.col("_blocks")).cast("int")
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    stored = materialize(dealt).withColumn("_other", other)
+    stored = stored.withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
+    joined = stored.alias("a").join(
+        stored.alias("b"),
         (F.col("a.flight_id") == F.col("b.flight_id"))
-        & same_block
+        & (F.col("a._low") == F.col("b._low"))
+        & (F.col("a._high") == F.col("b._high"))
+        & (F.col("a._other") == F.col("b._block"))
         & (F.col("a.passenger_id") < F.col("b.passenger_id")),
     )
     return joined.select(
@@ -139,15 +140,15 @@ def flown_together(
     The window is tested on the pair's whole shared history after it is
     summarized: one shared flight outside ``(start, end)`` drops the pair, both
     bounds are excluded, and a NULL first or last date drops it too.  Every
-    flight of a pair that passes lies inside the window, so flight ids are
-    collected only from rows inside it; the aggregate builds arrays for the
+    flight of a pair that passes lies inside the window or has no date, so flight
+    ids are collected from those rows only; the aggregate builds arrays for the
     few pairs near the window instead of for every pair.
     """
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-    inside = (F.col("date") > lo) & (F.col("last") < hi)
+    listed = F.col("date").isNull() | ((F.col("date") > lo) & (F.col("last") < hi))
     summary = shared_flight_rows(legs).groupBy("p1", "p2").agg(
         F.count(F.lit(1)).alias("numberOfFlightsTogether"),
-        F.sort_array(F.collect_list(F.when(inside, F.col("flightId")))).alias("flightsFlownTogether"),
+        F.sort_array(F.collect_list(F.when(listed, F.col("flightId")))).alias("flightsFlownTogether"),
         F.min("date").alias("from"),
         F.max("last").alias("to"),
     )

@@ -6,9 +6,9 @@ key sends all its rows to one task.  The helpers here find the hot keys with
 an ordinary partial aggregate and give their rows a salt, so that a
 repartition or a join spreads each hot key over several tasks.
 
-The hot-key table has a proven size bound: a key is hot only when it holds at
-least ``1 / max_keys`` of all rows, so at most ``max_keys`` keys qualify (65,536
-by default, about a megabyte) and the table is always safe to broadcast.
+Every key with more rows than one task should take is split, however much data
+there is.  Whether the hot-key table is broadcast is left to Spark, which knows
+its size.
 """
 
 from __future__ import annotations
@@ -22,29 +22,26 @@ SALT = "_salt"
 WAYS = "_ways"
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int, max_keys: int = 65_536) -> DataFrame:
-    """Keys holding at least ``rows_per_task`` rows and ``1/max_keys`` of all rows.
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+    """Keys holding at least ``rows_per_task`` rows.
 
     Output: the key columns and ``_ways``, the number of tasks the key's rows
-    should be spread over (``ceil(rows / rows_per_task)``).  At most
-    ``max_keys`` rows.
+    should be spread over (``ceil(rows / rows_per_task)``).
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(rows_per_task).cast("double"), total.cast("double") / F.lit(max_keys))
-    return counts.where(F.col("_n") >= threshold).select(
+    return counts.where(F.col("_n") >= rows_per_task).select(
         *keys, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(WAYS)
     )
 
 
 def _attach_ways(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """Left-join the broadcast hot-key table, matching NULL keys to NULL keys."""
+    """Left-join the hot-key table, matching NULL keys to NULL keys."""
     renamed = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], WAYS)
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(F.col(f"_hot_{k}"))
         cond = c if cond is None else cond & c
-    joined = df.join(F.broadcast(renamed), cond, "left")
+    joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_hot_{k}" for k in keys]).withColumn(WAYS, F.coalesce(F.col(WAYS), F.lit(1)))
 
 
@@ -60,12 +57,6 @@ def salt_rows(df: DataFrame, keys: list[str], hot: DataFrame, by: Column | None
     return with_ways.withColumn(SALT, F.pmod(spread_by, F.col(WAYS)).cast("int"))
 
 
-def replicate_rows(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """Copy each row of a hot key once per salt value (``_ways`` copies)."""
-    with_ways = _attach_ways(df, keys, hot)
-    return with_ways.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
-
-
 def spread_repartition(df: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     """Hash-partition by ``keys`` with hot keys split over several partitions.
 
@@ -88,8 +79,8 @@ def number_rows(
     """Number the rows of each ``key`` from 1 in ``order``, splitting hot keys.
 
     Ordinary keys are numbered with a window partitioned by ``key``.  A hot
-    key would put all its rows in one window task, so hot keys (at most a
-    bounded number, see :func:`hot_keys`) take another path: their rows are
+    key would put all its rows in one window task, so hot keys take another
+    path: their rows are
     range-partitioned on ``(key, order)``, which spreads one key over many
     tasks in order; each task sorts its slice and gives it consecutive ids;
     a per-(task, key) summary - at most one row per task plus one per hot

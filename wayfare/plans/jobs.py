@@ -8,14 +8,13 @@ write under the shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
-from wayfare.session import RECOMMENDED_CONF, work_folder
+from wayfare.session import RECOMMENDED_CONF, durable_root, work_folder
 from wayfare.sources import landing, sinks
 from wayfare.sources.tables import read_legs, read_lines, read_passengers, read_table, table_path
 
@@ -173,7 +172,7 @@ def legs_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def legs_schema_conform(spark: SparkSession, folder: str) -> DataFrame:
     """The legs checked against the leg record type by name and returned in its exact shape."""
-    return conform(legs_of(spark, folder), LEGS_RECORD)
+    return conform(spark.read.parquet(f"{folder}/flight_legs.parquet"), LEGS_RECORD)
 
 
 # --- companions ----------------------------------------------------------------
@@ -347,15 +346,25 @@ def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # --- loads --------------------------------------------------------------------
 
 
-def _stable_folder(spark: SparkSession, name: str, folder: str) -> str:
-    """A folder that is the same for every run of a job over the same inputs."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return work_folder(spark, f"{name}/{key}", fresh=False)
+def _stable_folder(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A folder that is the same for every application that runs a job over the same files.
+
+    Files are told apart by path, length and time of change, so changed input
+    starts a new table.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+    listed = files.select(F.concat_ws("|", "path", "length", "modificationTime").alias("file"))
+    key = listed.agg(F.sha2(F.array_join(F.sort_array(F.collect_list("file")), ","), 256)).first()[0]
+    return f"{durable_root(spark)}/{name}/{key[:16]}"
+
+
+def _files(folder: str, *tables: str) -> list[str]:
+    return [f"{folder}/{table}.parquet" for table in tables]
 
 
 def legs_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed leg files into a legs table that starts as ``flight_legs``."""
-    root = _stable_folder(spark, "tables/legs_loaded", folder)
+    root = _stable_folder(spark, "tables/legs_loaded", *_files(folder, "flight_legs", "leg_lines"))
     return ingest.append_landed_legs(
         spark,
         legs_of(spark, folder),
@@ -368,13 +377,13 @@ def legs_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def passengers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed passenger files into a passenger table that starts as ``passengers``."""
-    root = _stable_folder(spark, "tables/passengers_merged", folder)
+    root = _stable_folder(spark, "tables/passengers_merged", *_files(folder, "passengers", "passenger_lines"))
     return ingest.upsert_passengers(spark, passengers_of(spark, folder), passenger_lines_of(spark, folder), root)
 
 
 def pair_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the pair summary of ``flight_legs`` up to date with the landed leg files."""
-    root = _stable_folder(spark, "tables/pair_summary", folder)
+    root = _stable_folder(spark, "tables/pair_summary", *_files(folder, "flight_legs", "leg_lines"))
     return ingest.merge_landed_pairs(spark, legs_of(spark, folder), leg_lines_of(spark, folder), root)
 
 

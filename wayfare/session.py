@@ -48,6 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """A shared folder that later applications find again, for tables that keep growing.
+
+    Spark names a new folder inside the checkpoint folder for every
+    application, so this is the folder the cluster named, or else the warehouse.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{named.rstrip('/')}/wayfare"
+
+
 def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for ``name``.
 
