@@ -7,10 +7,9 @@ link is confirmed on the full shingle sets.
 
 Groups of any size are handled without forming all their pairs.  Equal sets are
 collapsed first.  In a few rounds every document is then compared with one
-leader per bucket, which links nearly all of a large group.  Documents that share
-too few shingles with all other groups together cannot be linked to any of them
-and drop out.  Last, every pair left in a bucket but in different groups is
-compared, so no link between groups is left out.
+leader per bucket, which links nearly all of a large group.  Last, among documents
+whose buckets still hold several groups, every pair that could be similar enough
+is compared, so no link between groups is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.graphs import connected_components
@@ -157,11 +156,13 @@ def _undecided(buckets: DataFrame, component: DataFrame) -> DataFrame:
     return materialize(grouped.join(spread.where("low != high").select("bucket"), "bucket"))
 
 
-def _linkable(undecided: DataFrame, texts: DataFrame) -> DataFrame:
-    """Documents of ``undecided`` that could be similar enough to one of another component.
+def _open_pairs(undecided: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of ``undecided`` documents of different components that could be similar enough.
 
-    Two sets have no more in common than the shingles that occur in several
-    components, so a document with too few of those has no such link.
+    With the shingles of every document ordered from rare to common, two similar
+    sets share a shingle among the first quarter of each.  In a large group the
+    first quarter of a document that is too different holds only what sets it
+    apart, so it meets none of the others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,9 +174,16 @@ def _linkable(undecided: DataFrame, texts: DataFrame) -> DataFrame:
 
     rows = undecided.select("doc", "component").distinct().join(texts, "doc").select("doc", "component", "text")
     shingles = materialize(rows.mapInArrow(run, "doc bigint, component bigint, shingle bigint"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("common"))
-    counts = shingles.join(spread, "shingle").groupBy("doc").agg(F.count_if("common").alias("n"), F.count("*").alias("all"))
-    return materialize(counts.where(F.col("n") >= SIMILARITY * F.col("all")).select("doc"))
+    spread = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("common")
+    )
+    of_doc = Window.partitionBy("doc")
+    size = F.count("*").over(of_doc)
+    place = F.row_number().over(of_doc.orderBy("n", "shingle"))
+    ranked = shingles.join(spread, "shingle").withColumn("rare", place <= size - F.ceil(SIMILARITY * size) + 1)
+    rare = materialize(ranked.where("rare and common").select("shingle", "doc", "component"))
+    pairs = rare.toDF("shingle", "a", "component_a").join(rare.toDF("shingle", "b", "component_b"), "shingle")
+    return pairs.where("component_a < component_b").select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,10 +223,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
         links.append(materialize(_confirmed(best.select("pair.*"), texts)))
         component = materialize(_components(nodes, reduce(DataFrame.unionByName, links)))
 
-    linkable = _linkable(_undecided(buckets, component), texts)
-    undecided = _undecided(buckets.join(linkable, "doc", "left_semi"), component)
-    pairs = undecided.toDF("bucket", "a", "component_a").join(undecided.toDF("bucket", "b", "component_b"), "bucket")
-    pairs = pairs.where("component_a < component_b").select("a", "b").distinct()
+    pairs = _open_pairs(_undecided(buckets, component), texts)
     links.append(_confirmed(_agreeing(pairs, distinct), texts))
     component = _components(nodes, reduce(DataFrame.unionByName, links))
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ LENGTH = 100  # bytes that must be equal
 ANCHOR = 32  # bytes
 # Removes the shuffle files of a query as soon as its result is written.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARTS = 4
 SLICE = 1 << 18  # windows worked on at once, which bounds a task's memory
 _PLACE = np.uint64((1 << 19) - 1)  # low bits that hold a position while anchors are chosen
 
@@ -107,7 +109,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     anchor, window = buckets(data)
                     at = np.concatenate([np.arange(p >> 7, (p >> 7) + (p & 127) + 1) for p in here])
                     own = window[at - offset]
-                    yield _record({"window": own, "check": anchor[at - offset], "place": at << 7}, doc)
+                    check = (anchor[at - offset] >> np.uint64(33)).astype(np.int64)
+                    yield _record({"window": own, "check": check, "place": at << 7}, doc)
 
 
 def _removed(size: int, places: list[int] | None) -> np.ndarray:
@@ -147,12 +150,24 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _repeats(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The first row of each key by document and place, and all later rows."""
-    firsts = rows.groupBy(keys).agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
-    several = firsts.where("n > 1").select(*keys, "first")
-    later = rows.join(several, keys).where(F.struct("doc", "place") != F.col("first")).select("doc", "place")
-    return firsts, later
+def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key by document and place, and how many rows it has."""
+    return rows.groupBy(keys).agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+
+
+def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows but the first of each key.
+
+    Keys are taken in :data:`PARTS` turns, so only a part of the rows is in
+    shuffle files at a time.
+    """
+    found = []
+    for part in range(PARTS):
+        own = rows.where(F.pmod(keys[0], F.lit(PARTS)) == part)
+        several = _firsts(own, keys).where("n > 1").select(*keys, "first")
+        later = own.join(several, keys).where(F.struct("doc", "place") != F.col("first"))
+        found.append(_stored(later.select("doc", "place"), "repeats"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,14 +184,13 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     known = source.where("doc is not null")
     rows = known.mapInArrow(_stretch_rows, "doc bigint, anchor bigint, stretch bigint, place bigint")
     rows = _stored(rows, "stretches")
-    firsts, later = _repeats(rows, ["anchor", "stretch"])
-    later = _stored(later, "repeated_stretches")
+    later, firsts = _later(rows, ["anchor", "stretch"]), _firsts(rows, ["anchor", "stretch"])
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     edges = firsts.join(contested, "anchor").groupBy("first.doc").agg(F.collect_list("first.place").alias("places"))
     windows = known.join(edges, "doc").select("doc", "text", "places")
     windows = windows.mapInArrow(_window_rows, "doc bigint, window bigint, check bigint, place bigint")
-    windows = _stored(windows, "windows")
-    later_windows = _repeats(windows, ["window", "check"])[1]
+    windows = _stored(windows.withColumn("check", F.col("check").cast("int")), "windows")
+    later_windows = _later(windows, ["window", "check"])
     places = _stored(later.unionByName(later_windows).groupBy("doc").agg(F.collect_set("place").alias("places")), "places")
     schema = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
     joined = source.join(places, "doc", "left").select("doc", "text", "places")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.quality_rules import Rule, measure, passes
 from wayfare.llm.text import lower_ascii
+from wayfare.session import materialize
 
 
 class UrlRule(NamedTuple):
@@ -94,7 +95,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         suffix = F.when(name.endswith("." + long), F.lit(long)).otherwise(suffix)
     suffix = F.coalesce(suffix, F.substring_index(name, ".", -1))
     rest = F.expr("left(name, greatest(length(name) - length(suffix) - 1, 0))")
-    hosts = (
+    hosts = materialize(
         outcomes.where("host is not null and bad is not null")
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
