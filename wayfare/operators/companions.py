@@ -174,6 +174,35 @@ def frequent_companions(legs: DataFrame, at_least: int = 3) -> DataFrame:
     return pair_summary(legs).where(F.col("numberOfFlightsTogether") >= at_least)
 
 
+def companion_churn(legs: DataFrame, last_day: str | dt.date = "2017-10-31", at_least: int = 3) -> DataFrame:
+    """Pairs who stopped flying together by ``last_day``, per month of their last shared flight.
+
+    Pairs without any dated shared flight are left out.  Output: ``year, month,
+    pairs`` and ``regular_pairs``, those with at least ``at_least`` shared flights.
+    """
+    pairs = shared_flight_rows(legs).groupBy("p1", "p2").agg(
+        F.count(F.lit(1)).alias("flights"), F.max("last").alias("last")
+    )
+    stopped = pairs.where(F.col("last") <= F.lit(as_date(last_day)))
+    return stopped.groupBy(F.year("last").alias("year"), F.month("last").alias("month")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("flights") >= at_least).alias("regular_pairs")
+    )
+
+
+COMPANION_CHURN_SQL = """
+WITH a AS (
+  SELECT passenger_id, flight_id, MAX(flight_date) AS last FROM flight_legs
+  WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT x.passenger_id AS p1, y.passenger_id AS p2, COUNT(*) AS flights, MAX(greatest(x.last, y.last)) AS last
+  FROM a x JOIN a y ON x.flight_id = y.flight_id AND x.passenger_id < y.passenger_id GROUP BY ALL
+)
+SELECT CAST(year(last) AS INTEGER) AS year, CAST(month(last) AS INTEGER) AS month, COUNT(*) AS pairs,
+       COUNT(*) FILTER (WHERE flights >= 3) AS regular_pairs
+FROM p WHERE last <= DATE '2017-10-31' GROUP BY 1, 2
+"""
+
+
 def flown_together_window_only(
     legs: DataFrame,
     at_least: int = 3,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import companions, graphs, itineraries, models, quality, sketches, traffic
+from wayfare.operators import companions, graphs, itineraries, journeys, models, quality, sketches, traffic
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
 from wayfare.session import RECOMMENDED_CONF, durable_root, work_folder
@@ -145,11 +145,15 @@ def legs_partitioned_table(spark: SparkSession, folder: str, name: str = "legs_b
     Listing one directory per passenger runs as a Spark job; it is given a
     few hundred tasks that each list many directories.
     """
+    before = spark.conf.get(LISTING_PARALLELISM)
     spark.conf.set(LISTING_PARALLELISM, RECOMMENDED_CONF[LISTING_PARALLELISM])
-    sinks.write_partitioned_table(
-        legs_of(spark, folder), name, "passenger_id", path=work_folder(spark, f"tables/{name}")
-    )
-    return read_table(spark, name)
+    try:
+        sinks.write_partitioned_table(
+            legs_of(spark, folder), name, "passenger_id", path=work_folder(spark, f"tables/{name}")
+        )
+        return read_table(spark, name)
+    finally:
+        spark.conf.set(LISTING_PARALLELISM, before)
 
 
 def origin_runs(spark: SparkSession, folder: str, name: str = "legs_by_passenger") -> DataFrame:
@@ -222,6 +226,37 @@ def similar_travelers(spark: SparkSession, folder: str) -> DataFrame:
     return companions.similar_travelers(legs_of(spark, folder))
 
 
+def companion_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return companions.companion_churn(legs_of(spark, folder))
+
+
+# --- journeys -----------------------------------------------------------------
+
+
+def legs_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean legs as a table, and apart from it the rows without passenger or flight.
+
+    A rerun replaces what readers of both tables see.
+    """
+    legs = legs_of(spark, folder)
+    root = _stable_folder(spark, "tables/legs_clean", *_files(folder, "flight_legs"))
+    nameless = legs.where(F.col("passenger_id").isNull() | F.col("flight_id").isNull())
+    ingest.write_version(spark, nameless, f"{root}/quarantine")
+    return ingest.write_version(spark, journeys.clean_legs(legs), f"{root}/legs")
+
+
+def nights_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.nights_in_country(legs_of(spark, folder))
+
+
+def flyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.flyer_retention(legs_of(spark, folder))
+
+
+def contact_tracing(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.contact_tracing(legs_of(spark, folder))
+
+
 # --- quality ------------------------------------------------------------------
 
 

@@ -32,18 +32,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_legs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read leg CSV files: header skipped, columns bound by position.
+    """Read the leg CSV files in a folder and below it: first lines skipped, columns bound by position.
 
-    Spark's permissive mode turns malformed values into NULL.  Output columns
-    are ``passengerId, flightId, from, to, date``.
+    Spark's permissive mode turns malformed values into NULL.  A time after the
+    date is ignored.  Output columns are ``passengerId, flightId, from, to, date``.
     """
     return spark.read.csv(
         path,
         schema=LEGS_CSV,
         header=True,
         mode="PERMISSIVE",
-        dateFormat="yyyy-MM-dd",
         enforceSchema=True,
+        recursiveFileLookup=True,
     )
 
 
