@@ -51,9 +51,10 @@ def test_repeated_bytes(odd_documents):
     assert found == want
 
 
-def test_near_duplicates(odd_documents):
+def near_duplicates_by_pairs(texts):
+    """Set size, smallest linked id and whether kept, from all pairs of documents."""
     sets = {}
-    for doc, text in texts_of(odd_documents).items():
+    for doc, text in texts.items():
         words = BLANK_WORD.findall(lower(text))
         n = min(5, len(words))
         sets[doc] = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set()
@@ -63,8 +64,30 @@ def test_near_duplicates(odd_documents):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
+    return {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
+
+
+def test_near_duplicates(odd_documents):
     found = {row[0]: tuple(row)[1:] for row in near_duplicates.near_duplicates(odd_documents).collect()}
-    assert found == {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
+    assert found == near_duplicates_by_pairs(texts_of(odd_documents))
+
+
+@pytest.mark.parametrize("leader_rounds", [0, 2])
+def test_large_group_of_edited_copies(spark, monkeypatch, leader_rounds):
+    """Copies with more and more edits, compared in many small blocks."""
+    monkeypatch.setattr(near_duplicates, "LEADER_ROUNDS", leader_rounds)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    random, texts = np.random.default_rng(5), {}
+    for doc in range(300):
+        words = [f"w{i}" for i in range(120)]
+        for place in random.integers(0, 120, doc % 12):
+            words[place] = f"x{random.integers(1 << 30)}"
+        texts[doc] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row[0]: tuple(row)[1:] for row in near_duplicates.near_duplicates(docs).collect()}
+    want = near_duplicates_by_pairs(texts)
+    assert len({group for _, group, _ in want.values()}) > 2
+    assert found == want
 
 
 def test_leaks_of_long_and_short_items(spark, odd_documents):
