@@ -9,9 +9,10 @@ Groups of any size are handled without forming all their pairs.  Equal sets are
 collapsed first.  In a few rounds every document is then compared with one
 leader per bucket, which links nearly all of a large group.  Documents that share
 too few shingles with all other groups together cannot be linked to any of them
-and drop out.  Last, the documents left in a bucket but outside its largest group
-are compared with all others there, so no link between groups is left out.  That
-happens in blocks of bounded size inside the tasks, which pass on links only.
+and drop out.  Those left form families, connected by the buckets they share.
+Last, the documents of a family outside its largest group are compared with all
+others there, so no link between groups is left out.  That happens in blocks of
+bounded size inside the tasks, which pass on links only.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ _MIX = _RANDOM.integers(0, 1 << 63, (2, max(BAND, SHINGLE)), np.uint64) * np.uin
 # threshold agrees on 108 of 144 values or more on average; below 80 is over six deviations away.
 LEAST_AGREEING = 80
 LEADER_ROUNDS = 2
-# Bytes of text in one block of a bucket, and the least that a document counts for.
-BLOCK_BYTES, LEAST_BYTES = 1 << 20, 1 << 10
+# Bytes of text in one block of a family, and the least that a document counts for.
+BLOCK_BYTES, LEAST_BYTES = 1 << 22, 1 << 10
+MEETING = ["family", "ask_block", "answer_block"]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -181,26 +183,39 @@ def _linkable(undecided: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("n") >= SIMILARITY * F.col("all")).select("doc"))
 
 
+def _families(undecided: DataFrame) -> DataFrame:
+    """``doc, family``: documents connected by shared buckets belong to one family."""
+    hubs = undecided.groupBy("bucket").agg(F.min("doc").alias("a"))
+    shared = undecided.join(hubs, "bucket").select("a", F.col("doc").alias("b"))
+    return connected_components(shared).toDF("doc", "family")
+
+
 def _meetings(undecided: DataFrame, texts: DataFrame) -> DataFrame:
-    """Groups of bounded size in which the documents of a bucket meet.
+    """Groups of bounded size in which the documents of a family meet.
 
-    Documents outside the largest component of the bucket ask, and all answer.
+    Documents outside the largest component of the family ask, and all answer.
     Both sides are dealt into blocks; every asking block meets every answering
-    block once, in the group ``bucket, ask_block, answer_block``.
+    block once, in the group ``family, ask_block, answer_block``.
     """
     size = F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("size")
-    sizes = undecided.join(texts.select("doc", size), "doc").groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-    plan = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"),
-        F.ceil((F.sum("size") - F.max("size")) / F.lit(BLOCK_BYTES)).cast("int").alias("ask_blocks"),
-        F.ceil(F.sum("size") / F.lit(BLOCK_BYTES)).cast("int").alias("answer_blocks"),
+    members = undecided.select("doc", "component").distinct().join(_families(undecided), "doc")
+    members = materialize(members.join(texts.select("doc", size), "doc"))
+    plan = (
+        members.groupBy("family", "component")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("family")
+        .agg(
+            F.max_by("component", F.struct("size", "component")).alias("main"),
+            F.ceil((F.sum("size") - F.max("size")) / F.lit(BLOCK_BYTES)).cast("int").alias("ask_blocks"),
+            F.ceil(F.sum("size") / F.lit(BLOCK_BYTES)).cast("int").alias("answer_blocks"),
+        )
     )
-    rows = undecided.join(plan, "bucket").withColumn("is_main", F.col("component") == F.col("main"))
+    rows = members.join(plan, "family").withColumn("is_main", F.col("component") == F.col("main"))
 
     def role(asks: bool) -> DataFrame:
         own, other = ("ask_block", "answer_block") if asks else ("answer_block", "ask_block")
         return rows.where(~F.col("is_main") if asks else F.lit(True)).select(
-            "bucket",
+            "family",
             "doc",
             "component",
             "is_main",
@@ -214,35 +229,32 @@ def _meetings(undecided: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each meeting, from batches sorted by meeting."""
-    held = []
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        keys = np.stack([table[name].to_numpy() for name in ("bucket", "ask_block", "answer_block")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1)]
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch[name].to_numpy() for name in MEETING])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
-            yield table.slice(start, end - start)
-        held = table.slice(cuts[-1]).to_batches()
+            if held and any(held[-1][name][0] != batch[name][start] for name in MEETING):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
     if held:
         yield pa.Table.from_batches(held)
 
 
 def _links_of(group: pa.Table) -> Iterator[tuple[int, int]]:
-    """Similar pairs of one meeting, one for each two components.
-
-    A pair that shares several buckets is compared in the first of them.
-    """
+    """Similar pairs of one meeting, at most one for each document and component."""
     doc, component, size, is_main, asks = (
         group[name].to_numpy() for name in ("doc", "component", "n_shingles", "is_main", "asks")
     )
     signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(doc), -1)
-    bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(doc), -1)
-    earlier = bands[:, : np.flatnonzero(bands[0] == group["bucket"][0].as_py())[0]]
     shingles = lru_cache(maxsize=None)(lambda row: shingle_set(group["text"][row].as_py()))
     for i in np.flatnonzero(asks):
         others = ~asks & (component != component[i]) & (is_main | (doc > doc[i]))
         others &= np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i])
         others = np.flatnonzero(others)
-        others = others[~(earlier[others] == earlier[i]).any(1)]
         others = others[(signatures[others] == signatures[i]).sum(1) >= LEAST_AGREEING]
         if not len(others):
             continue
@@ -255,18 +267,17 @@ def _links_of(group: pa.Table) -> Iterator[tuple[int, int]]:
             yield int(doc[i]), int(doc[j])
 
 
-def _links_in_buckets(undecided: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between documents that share a bucket but are in different components."""
+def _links_in_families(undecided: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents of one family that are in different components."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _met(batches):
             links = np.array(list(_links_of(group)), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    meeting = ["bucket", "ask_block", "answer_block"]
-    documents = sketches.select("doc", "n_shingles", "signature", "bands").join(texts, "doc")
+    documents = sketches.select("doc", "n_shingles", "signature").join(texts, "doc")
     rows = _meetings(undecided, texts).join(documents, "doc")
-    return rows.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(run, "a bigint, b bigint")
+    return rows.repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -308,7 +319,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
 
     linkable = _linkable(_undecided(buckets, component), texts)
     undecided = _undecided(buckets.join(linkable, "doc", "left_semi"), component)
-    links.append(_links_in_buckets(undecided, distinct, texts))
+    links.append(_links_in_families(undecided, distinct, texts))
     component = _components(nodes, reduce(DataFrame.unionByName, links))
 
     component = members.join(component.toDF("first", "component"), "first").select("doc", "component")
