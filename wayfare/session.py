@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options in :data:`RECOMMENDED_CONF`."""
@@ -73,6 +75,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later actions read the stored rows instead of re-running the plan, and a
     lost executor costs a re-read rather than a recomputation from the start.
+    The shuffle files behind the stored rows serve nothing after that, so Spark
+    is told to remove them at once; otherwise long jobs fill the executors' disks.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # The setting holds for plans made while it is on, hence the select.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
