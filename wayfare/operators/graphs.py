@@ -25,7 +25,6 @@ def _large_star(parents: DataFrame) -> DataFrame:
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("node"), F.col("m").alias("parent"))
-        .distinct()
     )
 
 
@@ -38,10 +37,12 @@ def _small_star(parents: DataFrame) -> DataFrame:
 
 
 def _unsettled(parents: DataFrame) -> DataFrame:
-    """Nodes with several parents, or whose parent has a parent itself."""
-    several = parents.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    children = parents.select(F.col("node").alias("parent")).distinct()
-    return several.unionByName(parents.join(children, "parent", "left_semi").select("node"))
+    """Nodes with several parents, or with a parent and a child."""
+    ends = parents.select(F.col("node").alias("id"), F.lit(1).alias("parents"), F.lit(0).alias("children")).unionByName(
+        parents.select(F.col("parent").alias("id"), F.lit(0).alias("parents"), F.lit(1).alias("children"))
+    )
+    counts = ends.groupBy("id").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+    return counts.where(F.col("parents") + F.col("children") > 1).where("parents > 0")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
