@@ -140,12 +140,51 @@ def test_word_baseline_and_byte_model(odd_documents):
         assert base == pytest.approx(want) and score <= 0
 
 
-def test_byte_model_is_a_distribution():
+def test_byte_model_is_a_distribution(spark):
     strings, _ = language_model.byte_strings([b"abracadabra", b"", b"banana bandana"])
-    model = language_model.PartialMatching(*np.unique(strings, return_counts=True))
-    for context in (b"\0\0\0", b"bra", b"ana", b"zzz", b"xan"):
-        codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint32)
-        assert (10 ** model.log10(codes)).sum() == pytest.approx(1)
+    counts = Counter(strings.tolist())
+    contexts = (b"\0\0\0\0\0", b"cadab", b"ndana", b"zzzzz", b"zzbra", b"zzana", b"zzxan")
+    codes = {c: [int.from_bytes(c + bytes([b]), "big") for b in range(256)] for c in contexts}
+    rows = [(code, counts[code]) for code in {*counts, *(code for own in codes.values() for code in own)}]
+    scored = language_model.string_scores(spark.createDataFrame(rows, "key long, n long"))
+    scores = {row["key"]: row["score"] for row in scored.collect()}
+    for own in codes.values():
+        assert sum(10 ** scores[code] for code in own) == pytest.approx(1)
+
+
+def partial_matching(trained, text, order):
+    """Log probability of ``text``, one byte and one context at a time."""
+    follows = {}
+    for data in trained:
+        data = bytes(order) + data
+        for i in range(order, len(data)):
+            for n in range(order + 1):
+                follows.setdefault(data[i - n : i], Counter())[data[i]] += 1
+    score, data = 0.0, bytes(order) + text
+    for i in range(order, len(data)):
+        ruled_out = set()
+        for n in range(order, -1, -1):
+            seen = {b: c for b, c in follows.get(data[i - n : i], {}).items() if b not in ruled_out}
+            whole = sum(seen.values()) + len(seen)
+            if data[i] in seen:
+                score += math.log10(seen[data[i]] / whole)
+                break
+            score += math.log10(len(seen) / whole) if seen else 0
+            ruled_out |= set(seen)
+        else:
+            score -= math.log10(256 - len(ruled_out))
+    return score
+
+
+@pytest.mark.parametrize("held", [0, 50, 1 << 22])
+def test_byte_model_knows_rare_strings(odd_documents, monkeypatch, held):
+    """Strings too rare to be held by every task count like all others."""
+    monkeypatch.setattr(language_model, "COMMON_STRINGS", held)
+    docs = {doc: (text or "").encode() for doc, text in texts_of(odd_documents).items()}
+    trained = [text for doc, text in docs.items() if doc % 4]
+    for row in language_model.score_texts(odd_documents, F.col("doc_id") % 4 != 0).collect():
+        want = partial_matching(trained, docs[row["doc_id"]], language_model.ORDER)
+        assert row["score"] == pytest.approx(want)
 
 
 def test_personal_data_patterns_and_field():

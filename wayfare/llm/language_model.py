@@ -1,31 +1,33 @@
 """Scoring texts by a word frequency baseline and by prediction by partial matching.
 
-The second model predicts each byte from the three bytes before it.  If the
+The second model predicts each byte from the five bytes before it.  If the
 byte never followed that context, it pays for an escape and tries the next
 shorter context, where the symbols already ruled out are excluded.  All counts
-come from one table of four-byte strings over the whole training text.
+come from one table of six-byte strings over the whole training text, which
+stays in Spark however large it gets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.session import materialize
 
-ORDER = 3  # bytes of context
-# A word or byte string is held by every task if its share of the training text is above one in
-# this many, which bounds how many there can be.  Rarer words are looked up by a join.
+ORDER = 5  # bytes of context
+# Every task holds the words whose share of the training text is above one in COMMON_WORDS, and at
+# most COMMON_STRINGS of the most used byte strings.  All others are looked up by a join.
 COMMON_WORDS = 1 << 18
-COMMON_STRINGS = 1 << 22
+COMMON_STRINGS = 1 << 21
 CHUNK_BYTES = 1 << 20
+COUNTED_BYTES = 1 << 22  # larger chunks repeat fewer strings
 _KINDS = {"word": 0, "string": 1}
 
 
@@ -36,29 +38,19 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the three before it as one number, and where each text starts.
+    """Every byte with the :data:`ORDER` before it as one number, and where each text starts.
 
     Texts are padded in front with zeros, so the first bytes have a context too.
     """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join(bytes(ORDER) + t for t in texts), np.uint8).astype(np.uint32)
-    codes = data.copy()
+    starts = np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer(b"".join(bytes(ORDER) + t for t in texts), np.uint8)
+    codes = data.astype(np.int64)
     for i in range(1, ORDER + 1):
-        codes[i:] |= data[:-i] << np.uint32(8 * i)
-    starts = np.cumsum(np.append(0, sizes))
-    padding = np.repeat(np.arange(1, len(texts) + 1) * ORDER, sizes)
-    return codes[np.arange(starts[-1]) + padding], starts
-
-
-class _Level(NamedTuple):
-    """Contexts of one length: strings with their counts, contexts with totals and exclusions."""
-
-    strings: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray  # different symbols seen
-    excluded: np.ndarray  # how often those symbols occur in the next shorter context
+        codes[i:] |= data[:-i].astype(np.int64) << (8 * i)
+    in_text = np.ones(len(data), bool)
+    for i in range(ORDER):
+        in_text[starts[:-1] + np.arange(len(texts)) * ORDER + i] = False
+    return codes[in_text], starts
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -69,55 +61,60 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0.0)
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, inverse = np.unique(keys, return_inverse=True)
-    return found, np.bincount(inverse, values, len(found))
-
-
-class PartialMatching:
-    """The context tree as sorted arrays, one level per context length from 0 to :data:`ORDER`."""
-
-    def __init__(self, strings: np.ndarray, counts: np.ndarray) -> None:
-        self.levels: list[_Level] = []
-        for order in range(ORDER + 1):
-            own, n = _summed(strings & np.uint32(256 ** (order + 1) - 1), counts)
-            contexts, total = _summed(own >> np.uint32(8), n)
-            _, kinds = _summed(own >> np.uint32(8), np.ones(len(own)))
-            excluded = np.zeros(len(contexts))
-            if order:
-                shorter = self.levels[-1]
-                below = _look_up(shorter.strings, shorter.counts, own & np.uint32(256**order - 1))
-                excluded = _summed(own >> np.uint32(8), below)[1]
-            self.levels.append(_Level(own, n, contexts, total, kinds, excluded))
-
-    def log10(self, strings: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each string after the bytes before it."""
-        result, open_ = np.zeros(len(strings)), np.ones(len(strings), bool)
-        excluded, ruled_out = np.zeros(len(strings)), np.zeros(len(strings))
-        for order in range(ORDER, -1, -1):
-            level = self.levels[order]
-            own = strings & np.uint32(256 ** (order + 1) - 1)
-            context = own >> np.uint32(8)
-            n = _look_up(level.strings, level.counts, own)
-            kinds = _look_up(level.contexts, level.kinds, context)
-            left, new = _look_up(level.contexts, level.total, context) - excluded, kinds - ruled_out
-            seen, known = open_ & (n > 0), open_ & (new > 0)
-            # An escape is as likely as all symbols met for the first time in this context.
-            result[seen] += np.log10(n[seen] / (left + new)[seen])
-            open_ &= ~seen
-            escapes = known & ~seen
-            result[escapes] += np.log10(new[escapes] / (left + new)[escapes])
-            excluded, ruled_out = _look_up(level.contexts, level.excluded, context), kinds
-        result[open_] -= np.log10(256 - ruled_out[open_])
-        return result
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+def string_scores(strings: DataFrame) -> DataFrame:
+    """``strings`` plus ``score``: the log10 probability of each last byte after the bytes before it.
+
+    ``strings`` has one row per ``key`` of :func:`byte_strings` with its training
+    count ``n``, which is 0 for strings that are only to be scored.  Each level
+    holds the contexts of one length and meets the next shorter one in a join
+    where no key has more than 256 rows.
+    """
+    key, n = F.col("key"), F.col("n")
+    shorter = None
+    for order in range(ORDER + 1):
+        level = strings
+        if order < ORDER:
+            level = strings.groupBy(key.bitwiseAND(256 ** (order + 1) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        context = Window.partitionBy(F.shiftright("key", 8))
+        level = level.withColumn("suffix", key.bitwiseAND(256**order - 1))
+        if shorter is not None:
+            level = level.join(shorter, "suffix")
+        level = level.withColumn("total", F.sum("n").over(context)).withColumn(
+            "kinds", F.sum((n > 0).cast("long")).over(context)
+        )
+        # What a byte that never followed this context costs in the shorter ones.
+        if shorter is None:
+            rest = -F.log10(256 - F.col("kinds"))
+        else:
+            excluded = F.sum(F.when(n > 0, F.col("shorter_n")).otherwise(0)).over(context)
+            level = level.withColumn("new", F.col("shorter_kinds") - F.col("kinds")).withColumn(
+                "left", F.col("shorter_total") - excluded + F.col("new")
+            )
+            rest = (
+                F.when(F.col("shorter_n") > 0, F.log10("shorter_n") - F.log10("left"))
+                .when(F.col("new") > 0, F.log10("new") - F.log10("left") + F.col("shorter_rest"))
+                .otherwise(F.col("shorter_rest"))
+            )
+        level = level.withColumn("rest", F.when(n == 0, rest))
+        shorter = level.select(
+            key.alias("suffix"), *[F.col(c).alias(f"shorter_{c}") for c in ("n", "total", "kinds", "rest")]
+        )
+    # An escape is as likely as all symbols met for the first time in this context.
+    whole = F.log10(F.col("total") + F.col("kinds"))
+    score = (
+        F.when(n > 0, F.log10("n") - whole)
+        .when(F.col("total") > 0, F.log10("kinds") - whole + F.col("rest"))
+        .otherwise(F.col("rest"))
+    )
+    return level.select(*strings.columns, score.alias("score"))
+
+
+def _chunks(batch: pa.RecordBatch, limit: int) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts of bounded total size with their offset; null counts as empty."""
     start, texts, size = 0, [], 0
     for i, text in enumerate(batch.column(1)):
         data = (text.as_py() or "").encode()
-        if texts and size + len(data) > CHUNK_BYTES:
+        if texts and size + len(data) > limit:
             yield start, texts
             start, texts, size = i, [], 0
         texts.append(data)
@@ -127,26 +124,33 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and byte strings of each chunk with their counts."""
+    """Words and byte strings of each chunk: ``n`` in training texts, ``uses`` in all texts."""
     for batch in batches:
-        for _, texts in _chunks(batch):
-            words = np.concatenate([word_hashes(t) for t in texts])
-            for kind, keys in (("word", words), ("string", byte_strings(texts)[0].astype(np.uint64))):
-                keys, counts = np.unique(keys, return_counts=True)
-                columns = [np.full(len(keys), _KINDS[kind], np.int32), keys.view(np.int64), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "n"])
+        for trained in (True, False):
+            for _, texts in _chunks(batch.filter(pc.equal(batch.column(2), trained)), COUNTED_BYTES):
+                found = [("string", byte_strings(texts)[0])]
+                if trained:
+                    found.append(("word", np.concatenate([word_hashes(t) for t in texts]).view(np.int64)))
+                for kind, keys in found:
+                    keys, uses = np.unique(keys, return_counts=True)
+                    columns = [np.full(len(keys), _KINDS[kind], np.int32), keys, uses * trained, uses]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "n", "uses"])
 
 
 def _scorer(
-    words: np.ndarray, word_counts: np.ndarray, model: PartialMatching, log_total: float
+    words: np.ndarray, word_counts: np.ndarray, strings: np.ndarray, scores: np.ndarray, log_total: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for start, texts in _chunks(batch):
-                strings, starts = byte_strings(texts)
-                distinct, inverse = np.unique(strings, return_inverse=True)
-                so_far = np.append(0, np.cumsum(model.log10(distinct)[inverse]))
+            for start, texts in _chunks(batch, CHUNK_BYTES):
+                found, starts = byte_strings(texts)
+                distinct, inverse = np.unique(found, return_inverse=True)
+                score = _look_up(strings, scores, distinct)[inverse]
+                so_far = np.append(0, np.cumsum(score))
+                # No byte is certain, so a score of 0 means that the string is not held here.
+                places = np.flatnonzero(score == 0)
+                rare_strings, cuts = found[places], np.searchsorted(places, starts)
                 out = []
                 for i, text in enumerate(texts):
                     hashes = word_hashes(text)
@@ -154,26 +158,37 @@ def _scorer(
                     common = counts > 0
                     base = float((np.log10(counts[common] + 0.5) - log_total).sum())
                     rare = hashes[~common].view(np.int64)
-                    out.append((row, len(hashes) + 1, int(common.sum()), base, so_far[starts[i + 1]] - so_far[starts[i]], rare))
+                    own = so_far[starts[i + 1]] - so_far[starts[i]]
+                    out.append((row, len(hashes) + 1, int(common.sum()), base, own, rare, rare_strings[cuts[i] : cuts[i + 1]]))
                     row += 1
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
+                keys = pa.list_(pa.int64())
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), keys, keys]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
-                names = ["doc", "row", "n_tokens", "n_known", "base_score", "score", "rare"]
+                names = ["doc", "row", "n_tokens", "n_known", "base_score", "score", "rare_words", "rare_strings"]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), *columns], names)
 
     return run
 
 
-def _common(counts: DataFrame, kind: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with a share above one in ``limit`` (so fewer than ``limit``), sorted, with their counts."""
-    own = counts.where(F.col("kind") == _KINDS[kind])
-    total = own.agg(F.sum("n")).first()[0] or 0
-    table = own.where(F.col("n") * limit > total).select("key", "n").toArrow()
+def _common_words(vocabulary: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words with a share above one in :data:`COMMON_WORDS`, sorted, with their counts."""
+    table = vocabulary.where(F.col("n") * COMMON_WORDS > total).select("key", "n").toArrow()
     keys, n = (table.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(keys.view(np.uint64))
     return keys.view(np.uint64)[order], n[order].astype(float)
 
 
+def _least_uses(strings: DataFrame) -> int:
+    """The smallest power of two that at most :data:`COMMON_STRINGS` strings reach with their uses."""
+    digits = F.length(F.bin("uses"))
+    sizes = dict(strings.groupBy(digits.alias("digits")).count().collect())
+    held, least = 0, 64
+    while least > 1 and held + sizes.get(least - 1, 0) <= COMMON_STRINGS:
+        least -= 1
+        held += sizes.get(least, 0)
+    return 1 << (least - 1)
+
+
 def score_texts(docs: DataFrame, trained_on: Column, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Per input row: the id, token counts, ``base_score`` and ``score``, both log10 probabilities.
 
@@ -183,29 +198,41 @@ def score_texts(docs: DataFrame, trained_on: Column, doc: str = "doc_id", text:
     that of the byte model.  Null and empty texts have only the end token and a
     ``score`` of 0.  Repeated rows are scored each; other columns are left out.
     """
-    training = docs.where(trained_on).select(doc, text)
-    counted = training.mapInArrow(_count, "kind int, key bigint, n bigint")
-    counts = materialize(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    texts = training.count()
+    marked = docs.select(doc, text, F.coalesce(trained_on, F.lit(False)).alias("trained"))
+    counted = marked.mapInArrow(_count, "kind int, key bigint, n bigint, uses bigint")
+    counts = materialize(counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    texts = docs.where(trained_on).count()
     vocabulary = counts.where(F.col("kind") == _KINDS["word"])
-    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, kinds = tokens + texts, kinds + bool(texts)
+    words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, kinds = words + texts, kinds + bool(texts)
     log_total = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    strings, string_counts = _common(counts, "string", COMMON_STRINGS)
-    model = PartialMatching(strings.astype(np.uint32), string_counts)
 
-    scorer = _scorer(*_common(counts, "word", COMMON_WORDS), model, log_total)
+    strings = materialize(string_scores(counts.where(F.col("kind") == _KINDS["string"]).select("key", "n", "uses")))
+    least = _least_uses(strings)
+    held = strings.where(F.col("uses") >= least).select("key", "score").toArrow().sort_by("key")
+    common_strings = [held.column(i).to_numpy() for i in (0, 1)]
+
+    scorer = _scorer(*_common_words(vocabulary, words), *common_strings, log_total)
     schema = (
         f"doc {dict(docs.dtypes)[doc]}, row bigint, n_tokens bigint, n_known bigint, "
-        "base_score double, score double, rare array<bigint>"
+        "base_score double, score double, rare_words array<bigint>, rare_strings array<bigint>"
     )
     scored = materialize(docs.select(doc, text).mapInArrow(scorer, schema))
     n = F.coalesce("n", F.lit(0))
+    rare_words = (
+        scored.select("row", F.explode("rare_words").alias("key"))
+        .join(vocabulary.where(F.col("n") * COMMON_WORDS <= words).select("key", "n"), "key", "left")
+        .select("row", (F.log10(n + 0.5) - log_total).alias("word"), (n > 0).alias("known"), F.lit(0.0).alias("string"))
+    )
+    rare_strings = (
+        scored.select("row", F.explode("rare_strings").alias("key"))
+        .join(strings.where(F.col("uses") < least).select("key", "score"), "key")
+        .select("row", F.lit(0.0).alias("word"), F.lit(False).alias("known"), F.col("score").alias("string"))
+    )
     rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(vocabulary.where(F.col("n") * COMMON_WORDS <= tokens).select("key", "n"), "key", "left")
+        rare_words.union(rare_strings)
         .groupBy("row")
-        .agg(F.sum(F.log10(n + 0.5) - log_total).alias("rare_score"), F.count_if(n > 0).alias("n_rare"))
+        .agg(F.sum("word").alias("rare_score"), F.count_if("known").alias("n_rare"), F.sum("string").alias("rare_string_score"))
     )
     end = float(np.log10(texts + 0.5)) - log_total
     return scored.join(rare, "row", "left").select(
@@ -214,5 +241,5 @@ def score_texts(docs: DataFrame, trained_on: Column, doc: str = "doc_id", text:
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0)) + end).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_string_score", F.lit(0.0))).alias("score"),
     )
