@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from wayfare.llm import (
     chat_format,
+    collocations,
     decontamination,
     language_model,
+    mixing,
     near_duplicates,
     personal_data,
     quality_rules,
     rule_ensemble,
     sentencepiece_codec,
+    spelling,
     substring_dedup,
     url_reputation,
 )
@@ -152,3 +155,20 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *[f"measures.{c}" for c in counts], "kept").select(
         "doc_id", *counts, failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept")
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together most firmly."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of half as many words again takes of each document."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The usual spelling of each word of five letters or more that occurs three times in ``docs``."""
+    words = spelling.word_counts(docs)
+    return spelling.spelling_variants(words.where((F.char_length("word") >= 5) & (F.col("n") >= 3)))
