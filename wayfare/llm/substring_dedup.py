@@ -26,12 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.session import work_folder
+from wayfare.llm.storage import stored
 
 LENGTH = 100  # bytes that must be equal
 ANCHOR = 32  # bytes
-# Removes the shuffle files of a query as soon as its result is written.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PARTS = 4
 SLICE = 1 << 18  # windows worked on at once, which bounds a task's memory
 _PLACE = np.uint64((1 << 19) - 1)  # low bits that hold a position while anchors are chosen
@@ -138,23 +136,21 @@ def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder, so that its shuffle files can go before the next step."""
-    spark = df.sparkSession
-    folder, before = work_folder(spark, name), spark.conf.get(CLEANUP)
-    spark.conf.set(CLEANUP, "true")
-    try:
-        df.write.parquet(folder)
-    finally:
-        spark.conf.set(CLEANUP, before)
-    return spark.read.parquet(folder)
-
-
 def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key by document and place, and how many rows it has."""
     return rows.groupBy(keys).agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
 
 
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once, found in :data:`PARTS` turns."""
+    found = []
+    for part in range(PARTS):
+        own = rows.where(F.pmod(key, F.lit(PARTS)) == part)
+        several = own.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        found.append(stored(own.join(several, key, "left_semi"), "recurring"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
     """All rows but the first of each key.
 
@@ -166,7 +162,7 @@ def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
         own = rows.where(F.pmod(keys[0], F.lit(PARTS)) == part)
         several = _firsts(own, keys).where("n > 1").select(*keys, "first")
         later = own.join(several, keys).where(F.struct("doc", "place") != F.col("first"))
-        found.append(_stored(later.select("doc", "place"), "repeats"))
+        found.append(stored(later.select("doc", "place"), "repeats"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -183,15 +179,16 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     source = docs.select(F.col(doc).cast("bigint").alias("doc"), F.col(text).alias("text"))
     known = source.where("doc is not null")
     rows = known.mapInArrow(_stretch_rows, "doc bigint, anchor bigint, stretch bigint, place bigint")
-    rows = _stored(rows, "stretches")
+    # Most anchors stand in one place only, so neither their stretches nor their windows occur again.
+    rows = _recurring(stored(rows, "stretches"), "anchor")
     later, firsts = _later(rows, ["anchor", "stretch"]), _firsts(rows, ["anchor", "stretch"])
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     edges = firsts.join(contested, "anchor").groupBy("first.doc").agg(F.collect_list("first.place").alias("places"))
     windows = known.join(edges, "doc").select("doc", "text", "places")
     windows = windows.mapInArrow(_window_rows, "doc bigint, window bigint, check bigint, place bigint")
-    windows = _stored(windows.withColumn("check", F.col("check").cast("int")), "windows")
+    windows = stored(windows.withColumn("check", F.col("check").cast("int")), "windows")
     later_windows = _later(windows, ["window", "check"])
-    places = _stored(later.unionByName(later_windows).groupBy("doc").agg(F.collect_set("place").alias("places")), "places")
+    places = stored(later.unionByName(later_windows).groupBy("doc").agg(F.collect_set("place").alias("places")), "places")
     schema = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
     joined = source.join(places, "doc", "left").select("doc", "text", "places")
     return joined.mapInArrow(_results, schema).withColumnRenamed("doc", doc)
