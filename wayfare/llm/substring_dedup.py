@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.storage import stored
+from wayfare.llm.storage import briefly_stored, stored
 
 LENGTH = 100  # bytes that must be equal
 ANCHOR = 32  # bytes
@@ -180,14 +180,15 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     known = source.where("doc is not null")
     rows = known.mapInArrow(_stretch_rows, "doc bigint, anchor bigint, stretch bigint, place bigint")
     # Most anchors stand in one place only, so neither their stretches nor their windows occur again.
-    rows = _recurring(stored(rows, "stretches"), "anchor")
+    with briefly_stored(rows, "stretches") as every:
+        rows = _recurring(every, "anchor")
     later, firsts = _later(rows, ["anchor", "stretch"]), _firsts(rows, ["anchor", "stretch"])
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     edges = firsts.join(contested, "anchor").groupBy("first.doc").agg(F.collect_list("first.place").alias("places"))
     windows = known.join(edges, "doc").select("doc", "text", "places")
     windows = windows.mapInArrow(_window_rows, "doc bigint, window bigint, check bigint, place bigint")
-    windows = stored(windows.withColumn("check", F.col("check").cast("int")), "windows")
-    later_windows = _later(windows, ["window", "check"])
+    with briefly_stored(windows.withColumn("check", F.col("check").cast("int")), "windows") as every:
+        later_windows = _later(every, ["window", "check"])
     places = stored(later.unionByName(later_windows).groupBy("doc").agg(F.collect_set("place").alias("places")), "places")
     schema = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
     joined = source.join(places, "doc", "left").select("doc", "text", "places")
