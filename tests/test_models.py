@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 
@@ -65,3 +67,17 @@ def test_route_demand_forecast(spark, small):
     assert len(rows) == 3 * routes
     assert all(r["month"] > last for r in rows)
     assert all(r["forecast_passengers"] >= 0 for r in rows)
+
+
+def test_resent_last_leg_is_held_out_whole(spark):
+    from wayfare.operators.models import next_destination_model
+
+    # The last flight of the first passenger was recorded twice, with another route at first.
+    at = [dt.datetime(2018, 1, d) for d in (1, 2, 3)]
+    rows = [(1, 10, "fr", "uk", dt.date(2017, 1, 1), at[0])]
+    rows += [(1, 11, "de", "fr", dt.date(2017, 2, 1), at[1]), (1, 11, "fr", "de", dt.date(2017, 2, 1), at[2])]
+    rows += [(p, 10 * p + i, "fr", "uk", dt.date(2017, 1, 1 + i), at[0]) for p in range(2, 6) for i in range(3)]
+    schema = "passenger_id long, flight_id long, from_country string, to_country string, flight_date date, received_at timestamp"
+    found = {r["passenger_id"]: r for r in next_destination_model(spark.createDataFrame(rows, schema)).collect()}
+    assert found[1]["actual_country"] == "de"
+    assert found[1]["predicted_country"] == "uk"

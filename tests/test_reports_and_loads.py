@@ -7,6 +7,7 @@ import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_csv as ref
@@ -174,3 +175,84 @@ def dt_date(text):
     import datetime
 
     return datetime.date.fromisoformat(text)
+
+
+@pytest.fixture()
+def landing_folder(spark, small, scratch):
+    """The small tables with half of the landed files; the second function lands the rest."""
+    import shutil
+
+    for name in ("flight_legs", "passengers"):
+        source = f"{small}/{name}.parquet"
+        (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, f"{scratch}/{name}.parquet")
+
+    def land(every: bool) -> None:
+        for name in ("leg_lines", "passenger_lines"):
+            lines = spark.read.parquet(f"{small}/{name}.parquet")
+            part = lines if every else lines.where(F.crc32("file_name") % 2 == 0)
+            part.write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    land(False)
+    return scratch, lambda: land(True)
+
+
+def test_files_that_land_later_are_added(spark, small, landing_folder):
+    folder, land_rest = landing_folder
+    early = spark_rows(jobs.legs_incremental_append(spark, folder))
+    jobs.passengers_upsert(spark, folder).count()
+    jobs.pair_summary_merge(spark, folder).count()
+    land_rest()
+    late = spark_rows(jobs.legs_incremental_append(spark, folder))
+    # Rows of the first files keep the time they were loaded at.
+    assert not early - late
+    assert sum(late.values()) == jobs.legs_incremental_append(spark, small).count()
+    assert spark_rows(jobs.passengers_upsert(spark, folder)) == spark_rows(jobs.passengers_upsert(spark, small))
+    assert spark_rows(jobs.pair_summary_merge(spark, folder)) == spark_rows(jobs.pair_summary_merge(spark, small))
+
+
+def test_report_refresh(spark, small, scratch):
+    first = jobs.report_refresh(spark, small, scratch)
+    assert first.columns == ["report", "rows", "added", "removed"]
+    rows = {r["report"]: r for r in first.collect()}
+    before = {r["report"]: r["rows"] for r in jobs.report_suite(spark, small).collect()}
+    assert {name: r["rows"] - r["added"] + r["removed"] for name, r in rows.items()} == before
+    assert rows["frequent_flyers"]["added"] > 0
+    for name, row in rows.items():
+        (file,) = [f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv")]
+        assert spark.read.csv(f"{scratch}/{name}/{file}", header=True, escape='"').count() == row["rows"]
+    assert spark_rows(jobs.report_refresh(spark, small, scratch)) == Counter(map(tuple, rows.values()))
+
+
+def test_changed_rows_are_counted_as_multisets(spark):
+    from wayfare.plans.reports import changed_rows
+
+    schema = "a string, b array<int>"
+    old = spark.createDataFrame([("x", [1]), ("x", [1]), (None, None), ("gone", [])], schema)
+    new = spark.createDataFrame([("x", [1]), (None, None), (None, None), (None, None), ("X", [1])], schema)
+    assert tuple(changed_rows(old, new).first()) == (5, 3, 2)
+    assert tuple(changed_rows(old.limit(0), old.limit(0)).first()) == (0, 0, 0)
+
+
+def test_merges_rewrite_changed_buckets_only(spark, scratch):
+    from wayfare.sources.buckets import BucketedTable
+
+    schema = spark.createDataFrame([], "id long, v string").schema
+    table = BucketedTable(spark, scratch, schema, ["id"], buckets=8)
+    rows = spark.createDataFrame([(i, "old") for i in range(100)] + [(None, "old")], schema)
+    table.merge(rows, lambda _, new: new)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/rows") for f in names if f.endswith(".parquet")}
+
+    def upsert(stored, new):
+        return stored.join(new, "id", "left_anti").unionByName(new)
+
+    before = files()
+    assert table.merge(rows.limit(0), upsert) == []
+    assert files() == before
+    for value in ("new", "newer", "newest"):
+        assert len(table.merge(spark.createDataFrame([(5, value)], schema), upsert)) == 1
+        assert spark_rows(table.read()) == spark_rows(rows.where("id is null or id != 5")) + Counter([(5, value)])
+    # The changed bucket has its current rows and those before them, the others were not touched.
+    assert len(before - files()) == 1
+    assert len(files()) == len(before) + 1

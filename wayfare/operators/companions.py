@@ -12,11 +12,9 @@ Every analytic here starts from the same two steps:
    the answer's own size (a flight with n passengers gives n(n-1)/2 rows).
 
 A flight with very many passengers would make one join task produce all of
-its pairs.  Flights above :data:`PAIR_BLOCK` passengers are found with an
-aggregate (their number has a proven bound, so the list is broadcast) and
-split: one side is dealt into ``ceil(n / PAIR_BLOCK)`` blocks by passenger and
-the other side copied once per block, so the pairs of a hot flight are
-produced by many tasks.  Ordinary flights are untouched.
+its pairs.  Flights above :data:`PAIR_BLOCK` passengers are found with a partial
+aggregate, so no task receives a whole flight, and their passengers are dealt
+into blocks; every two blocks of a flight meet in a join key of their own.
 """
 
 from __future__ import annotations
@@ -58,27 +56,23 @@ def pairs_of(aboard: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     ``aboard`` holds one row per (passenger_id, flight_id) with
     ``first_date`` and ``last_date``.  It is stored once in the checkpoint
     folder, so both sides of the self-join read the stored rows.  Passengers of
-    a flight are dealt into blocks of about ``block``, as many as its own size
-    asks for, and every two blocks meet in a join key of their own.  A task so
-    pairs at most one block with another, however full the flight.  Output:
-    ``p1 < p2, flightId, date`` (the earliest of both passengers' dates) and
-    ``last`` (the latest).
+    a flight with more than ``block`` are dealt into blocks of about that size,
+    and a task pairs at most one block with another, however full the flight.
+    Output: ``p1 < p2, flightId, date`` (the earliest of both passengers' dates)
+    and ``last`` (the latest).
     """
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("flight_id")) / F.lit(block)).cast("int")
-    dealt = aboard.withColumn("_blocks", blocks).withColumn(
-        "_block", F.pmod(F.xxhash64("passenger_id"), F.col("_blocks")).cast("int")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    stored = materialize(dealt).withColumn("_other", other)
-    stored = stored.withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
-    joined = stored.alias("a").join(
-        stored.alias("b"),
-        (F.col("a.flight_id") == F.col("b.flight_id"))
-        & (F.col("a._low") == F.col("b._low"))
-        & (F.col("a._high") == F.col("b._high"))
-        & (F.col("a._other") == F.col("b._block"))
-        & (F.col("a.passenger_id") < F.col("b.passenger_id")),
-    )
+    stored = materialize(aboard)
+    crowded = stored.groupBy("flight_id").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("_blocks"))
+    crowded = materialize(crowded.where("_blocks > 1"))
+    same = F.col("a.flight_id") == F.col("b.flight_id")
+    if not crowded.isEmpty():
+        own = F.pmod(F.xxhash64("passenger_id"), F.col("_blocks")).cast("int")
+        stored = stored.join(crowded, "flight_id", "left").fillna(1, ["_blocks"]).withColumn("_block", own)
+        stored = stored.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        stored = stored.withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
+        same &= (F.col("a._low") == F.col("b._low")) & (F.col("a._high") == F.col("b._high"))
+        same &= F.col("a._other") == F.col("b._block")
+    joined = stored.alias("a").join(stored.alias("b"), same & (F.col("a.passenger_id") < F.col("b.passenger_id")))
     return joined.select(
         F.col("a.passenger_id").alias("p1"),
         F.col("b.passenger_id").alias("p2"),
@@ -137,31 +131,35 @@ def flown_together(
 ) -> DataFrame:
     """Pairs with at least ``at_least`` shared flights, all strictly inside a window.
 
-    The window is tested on the pair's whole shared history after it is
-    summarized: one shared flight outside ``(start, end)`` drops the pair, both
-    bounds are excluded, and a NULL first or last date drops it too.  Every
-    flight of a pair that passes lies inside the window or has no date, so flight
-    ids are collected from those rows only; the aggregate builds arrays for the
-    few pairs near the window instead of for every pair.
+    One shared flight outside ``(start, end)`` drops a pair, both bounds are
+    excluded, and a pair without any dated flight is dropped too.
+
+    All flights of a pair that passes lie inside the window or have no date, so
+    only those rows are paired and counted.  Few pairs reach the count; they are
+    then checked against their other flights, looked up from whichever
+    passenger of a pair took fewer.
     """
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-    listed = F.col("date").isNull() | ((F.col("date") > lo) & (F.col("last") < hi))
-    summary = shared_flight_rows(legs).groupBy("p1", "p2").agg(
-        F.count(F.lit(1)).alias("numberOfFlightsTogether"),
-        F.sort_array(F.collect_list(F.when(listed, F.col("flightId")))).alias("flightsFlownTogether"),
-        F.min("date").alias("from"),
-        F.max("last").alias("to"),
-    )
-    return summary.where(
-        (F.col("numberOfFlightsTogether") >= at_least) & (F.col("from") > lo) & (F.col("to") < hi)
-    ).select(
-        F.col("p1").alias("passengerId1"),
-        F.col("p2").alias("passengerId2"),
-        "numberOfFlightsTogether",
-        "flightsFlownTogether",
-        "from",
-        "to",
+    inside = F.col("first_date").isNull() | ((F.col("first_date") > lo) & (F.col("last_date") < hi))
+    aboard = passenger_flights(legs).select("passenger_id", "flight_id", "first_date", "last_date", inside.alias("inside"))
+    aboard = materialize(aboard)
+    often = summarize_pairs(pairs_of(aboard.where("inside").drop("inside")))
+    often = materialize(often.where((F.col("numberOfFlightsTogether") >= at_least) & F.col("from").isNotNull()))
+    ids = often.select(F.explode(F.array("passengerId1", "passengerId2")).alias("passenger_id")).distinct()
+    taken = aboard.join(ids, "passenger_id", "left_semi").groupBy("passenger_id").agg(F.count("*").alias("flights"))
+    first = taken.select(F.col("passenger_id").alias("passengerId1"), F.col("flights").alias("flights1"))
+    second = taken.select(F.col("passenger_id").alias("passengerId2"), F.col("flights").alias("flights2"))
+    fewer = F.col("flights1") < F.col("flights2")
+    pairs = often.join(first, "passengerId1").join(second, "passengerId2").select(
+        "passengerId1",
+        "passengerId2",
+        F.when(fewer, F.col("passengerId1")).otherwise(F.col("passengerId2")).alias("passenger_id"),
+        F.when(fewer, F.col("passengerId2")).otherwise(F.col("passengerId1")).alias("other"),
     )
+    flights = pairs.join(aboard.select("passenger_id", "flight_id", "inside"), "passenger_id").drop("passenger_id")
+    others = aboard.select(F.col("passenger_id").alias("other"), "flight_id", F.col("inside").alias("other_inside"))
+    outside = flights.join(others, ["other", "flight_id"]).where("not (inside and other_inside)")
+    return often.join(outside.select("passengerId1", "passengerId2"), ["passengerId1", "passengerId2"], "left_anti")
 
 
 def flown_together_order() -> list:
@@ -221,6 +219,9 @@ def flown_together_window_only(
     aboard = passenger_flights(legs).where(
         F.col("first_date").isNull() | (F.col("first_date") > F.lit(as_date(start)))
     )
+    dated = aboard.groupBy("flight_id").agg(F.min("first_date").alias("first_date"))
+    within = dated.where(F.col("first_date") < F.lit(as_date(end))).select("flight_id")
+    aboard = aboard.join(within, "flight_id", "left_semi")
     rows = pairs_of(aboard.select("passenger_id", "flight_id", "first_date", "last_date"))
     inside = rows.where(strictly_between(F.col("date"), start, end))
     return (

@@ -19,7 +19,7 @@ def _position() -> Column:
 
 
 def _most_frequent(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
-    """For each key, the value with the highest weight; ties go to the smaller value.
+    """For each key, the value with the highest weight; ties are broken by a hash of the value.
 
     ``max`` over a (weight, reversed value) struct is a partial aggregate, so
     each key is reduced map-side however many values it has.
@@ -42,7 +42,7 @@ def next_destination_model(legs: DataFrame, smoothing: float = SMOOTHING_SHARE)
 
     Legs with a passenger and both countries are ordered per passenger by
     flight order.  For every passenger with two or more such legs the last
-    leg is held out and its copies are kept out of training.  The model has
+    leg is held out with all rows of its flight.  The model has
     two learned parts:
 
     1. *return trip* - when the passenger's previous leg arrived where the
@@ -62,10 +62,15 @@ def next_destination_model(legs: DataFrame, smoothing: float = SMOOTHING_SHARE)
     ).withColumn("pos", _position())
     last = usable.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("last_pos"))
     held = last.where(F.col("n") >= 2)
+    same_route = F.struct("from_country", "to_country", "flight_date").eqNullSafe(
+        F.struct("last_pos.from_country", "last_pos.to_country", "last_pos.flight_date")
+    )
+    # A flight recorded several times is held out whole, copies that arrived earlier included.
+    held_out = F.col("flight_id").eqNullSafe(F.col("last_pos.flight_id")) & (
+        F.col("flight_id").isNotNull() | same_route
+    )
     training = (
-        usable.join(held, "passenger_id")
-        .where(F.col("pos") < F.col("last_pos"))
-        .select("passenger_id", "from_country", "to_country", "pos")
+        usable.join(held, "passenger_id").where(~held_out).select("passenger_id", "from_country", "to_country", "pos")
     )
     previous = training.groupBy("passenger_id").agg(F.max("pos").alias("prev"))
     test = held.select(

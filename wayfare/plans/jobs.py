@@ -8,10 +8,12 @@ write under the shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import companions, graphs, itineraries, journeys, models, quality, sketches, traffic
+from wayfare.operators import companions, graphs, itineraries, journeys, models, quality, sketches, traffic, trips
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
 from wayfare.session import RECOMMENDED_CONF, durable_root, work_folder
@@ -41,33 +43,34 @@ def passenger_lines_of(spark: SparkSession, folder: str) -> DataFrame:
 # --- the four reports -------------------------------------------------------
 
 
-def flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_folder(spark, "reports/flights_per_month")
+def _report_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a report over ``folder`` goes if the caller names no folder; a rerun replaces it."""
+    return f"{durable_root(spark)}/reports/{hashlib.sha256(folder.encode()).hexdigest()[:16]}/{name}"
+
+
+def flights_per_month(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or _report_folder(spark, folder, "flights_per_month")
     return reports.report_flights_per_month(legs_of(spark, folder), out)[0]
 
 
-def frequent_flyers(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_folder(spark, "reports/frequent_flyers")
+def frequent_flyers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or _report_folder(spark, folder, "frequent_flyers")
     return reports.report_frequent_flyers(legs_of(spark, folder), passengers_of(spark, folder), out)[0]
 
 
-def longest_run_avoiding(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_folder(spark, "reports/longest_run_avoiding")
+def longest_run_avoiding(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or _report_folder(spark, folder, "longest_run_avoiding")
     return reports.report_longest_run_avoiding(legs_of(spark, folder), out)[0]
 
 
-def flown_together(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_folder(spark, "reports/flown_together")
+def flown_together(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or _report_folder(spark, folder, "flown_together")
     return reports.report_flown_together(legs_of(spark, folder), out)[0]
 
 
-def report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_suite(
-        spark,
-        table_path(folder, "flight_legs"),
-        table_path(folder, "passengers"),
-        work_folder(spark, "report_suite"),
-    )
+def report_suite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or _report_folder(spark, folder, "report_suite")
+    return reports.report_suite(spark, table_path(folder, "flight_legs"), table_path(folder, "passengers"), out)
 
 
 # --- traffic ------------------------------------------------------------------
@@ -249,6 +252,10 @@ def nights_in_country(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.nights_in_country(legs_of(spark, folder))
 
 
+def trip_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trip_segments(legs_of(spark, folder))
+
+
 def flyer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.flyer_retention(legs_of(spark, folder))
 
@@ -384,13 +391,13 @@ def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def _stable_folder(spark: SparkSession, name: str, *inputs: str) -> str:
     """A folder that is the same for every application that runs a job over the same files.
 
-    Files are told apart by path, length and time of change, so changed input
-    starts a new table.
+    Files are told apart by path, length and time of change.  Tables that landed
+    files are loaded into are named for the table they started as, so files that
+    land later are added to them.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
-    listed = files.select(F.concat_ws("|", "path", "length", "modificationTime").alias("file"))
-    key = listed.agg(F.sha2(F.array_join(F.sort_array(F.collect_list("file")), ","), 256)).first()[0]
-    return f"{durable_root(spark)}/{name}/{key[:16]}"
+    key = files.agg(F.hex(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).cast("string"))).first()
+    return f"{durable_root(spark)}/{name}/{hashlib.sha256(str(key[0]).encode()).hexdigest()[:16]}"
 
 
 def _files(folder: str, *tables: str) -> list[str]:
@@ -399,7 +406,7 @@ def _files(folder: str, *tables: str) -> list[str]:
 
 def legs_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed leg files into a legs table that starts as ``flight_legs``."""
-    root = _stable_folder(spark, "tables/legs_loaded", *_files(folder, "flight_legs", "leg_lines"))
+    root = _stable_folder(spark, "tables/legs_loaded", *_files(folder, "flight_legs"))
     return ingest.append_landed_legs(
         spark,
         legs_of(spark, folder),
@@ -412,15 +419,40 @@ def legs_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def passengers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed passenger files into a passenger table that starts as ``passengers``."""
-    root = _stable_folder(spark, "tables/passengers_merged", *_files(folder, "passengers", "passenger_lines"))
+    root = _stable_folder(spark, "tables/passengers_merged", *_files(folder, "passengers"))
     return ingest.upsert_passengers(spark, passengers_of(spark, folder), passenger_lines_of(spark, folder), root)
 
 
 def pair_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the pair summary of ``flight_legs`` up to date with the landed leg files."""
-    root = _stable_folder(spark, "tables/pair_summary", *_files(folder, "flight_legs", "leg_lines"))
+    root = _stable_folder(spark, "tables/pair_summary", *_files(folder, "flight_legs"))
     return ingest.merge_landed_pairs(spark, legs_of(spark, folder), leg_lines_of(spark, folder), root)
 
 
+def report_refresh(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    avoid: str = "uk",
+    at_least: int = 3,
+    start: str = "2017-10-01",
+    end: str = "2017-10-31",
+) -> DataFrame:
+    """Load all newly landed files, rewrite the four reports in ``out`` and tell what changed in each.
+
+    The stored tables are those of :func:`legs_incremental_append` and
+    :func:`passengers_upsert`; rejected lines are kept beside them with their reason.
+    """
+    return reports.refresh(
+        (legs_of(spark, folder), passengers_of(spark, folder)),
+        (legs_incremental_append(spark, folder), passengers_upsert(spark, folder)),
+        out or _report_folder(spark, folder, "report_refresh"),
+        avoid,
+        at_least,
+        start,
+        end,
+    )
+
+
 def return_trips(spark: SparkSession, folder: str) -> DataFrame:
     return itineraries.return_trips(legs_of(spark, folder))
