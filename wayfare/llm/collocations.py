@@ -7,21 +7,19 @@ phrases that begin in this overlap belong to the next chunk.  Every occurrence
 so lies in exactly one chunk, and distinct chunks, stored once with their
 frequency, hold all counts.
 
-Phrases are counted by length.  A phrase is as frequent as its rarest part at
-most, so only phrases are counted whose two next shorter parts are frequent.
-Tasks test that on a bitmap of fixed size.  A wrong hit adds a row to count,
-never a count.
+A phrase is as frequent as its rarest part at most.  So pairs of words are
+counted only where both words are frequent, by a hash of 64 bits, and phrases
+only where all their pairs are, by their text.  Tasks test that on a bitmap of
+fixed size.  A wrong hit adds a row to count, never a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +27,14 @@ from wayfare.llm.storage import stored
 
 LONGEST = 5  # words of a phrase
 BITS = 26  # the bitmap of frequent phrases has 2^26 bits, 8 MB
-PARSE_BYTES = 1 << 22  # text parsed at once
+PARSE_BYTES = 1 << 18  # text parsed at once
+_LOW = (1 << BITS) - 1
+PAIRS = range(2, 3)
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _PLAIN = bytes.maketrans(_BREAKS + b"\t", _BREAK * len(_BREAKS) + b" ")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 62, 256, np.uint64)
 
 
@@ -79,7 +80,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "owned": pa.array(owned),
             }
         )
-        counted = table.group_by(["lang", "chunk", "owned"]).aggregate([([], "count_all")])
+        counted = table.group_by(["lang", "chunk", "owned"], use_threads=False).aggregate([([], "count_all")])
         return counted.rename_columns(["lang", "chunk", "owned", "times"]).to_batches()
 
     for batch in batches:
@@ -94,15 +95,25 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows(langs, texts)
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(v or "") for v in values.to_pylist()], np.uint64)
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A rolling hash of each word, for all at once."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: bounds[-1]]
+    power, inverse = (np.cumprod(np.full(len(data) + 1, x, np.uint64)) for x in (_MIX, _UNMIX))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * power[:-1], dtype=np.uint64)])
+    return (total[bounds[1:]] - total[bounds[:-1]]) * inverse[bounds[:-1]]
 
 
-def _phrase_rows(words: int, shorter: Callable[[], np.ndarray] | None) -> Callable:
-    """Counts phrases of ``words`` words in chunks, given the bitmap of frequent phrases a word shorter."""
+def _phrase_rows(sizes: range, part: int = 0, frequent: Callable[[], np.ndarray] | None = None) -> Callable:
+    """Counts phrases of some ``sizes`` in chunks, given the bitmap of frequent phrases of ``part`` words.
+
+    Without ``frequent`` all are counted.  Pairs alone are counted by hash, others by text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shorter() if shorter else None
+        bitmap = frequent() if frequent else None
         for batch in batches:
             lists = pc.split_pattern(batch.column("chunk"), " ")
             bounds = lists.offsets.to_numpy().astype(np.int64)
@@ -112,7 +123,6 @@ def _phrase_rows(words: int, shorter: Callable[[], np.ndarray] | None) -> Callab
             chunk = np.repeat(np.arange(len(batch)), np.diff(bounds))
             at = np.arange(len(code))
             owned = at - bounds[chunk] < batch.column("owned").to_numpy()[chunk]
-            begin = np.flatnonzero(owned & (at + words <= bounds[chunk + 1]))
             langs = batch.column("lang").dictionary_encode()
             lang = _hashes(langs.dictionary)[langs.indices.to_numpy()]
             word = _hashes(names)[code]
@@ -122,31 +132,46 @@ def _phrase_rows(words: int, shorter: Callable[[], np.ndarray] | None) -> Callab
                 for k in range(length):
                     mixed = (mixed ^ word[start + k]) * _MIX
                     mixed ^= mixed >> np.uint64(29)
-                return (mixed >> np.uint64(64 - BITS)).astype(np.int64)
+                return mixed.view(np.int64)
 
+            fits = np.ones(len(code), bool)
             if bitmap is not None:
-                for part in (0, 1):
-                    bit = key(begin + part, words - 1)
-                    begin = begin[bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
-            parts = [names.take(pa.array(code[begin + k])) for k in range(words)]
-            table = pa.table(
-                {
-                    "lang": batch.column("lang").take(pa.array(chunk[begin])),
-                    "phrase": pc.binary_join_element_wise(*parts, " "),
-                    "bit": pa.array(key(begin, words)),
-                    "f": batch.column("times").take(pa.array(chunk[begin])),
-                }
-            )
-            counted = table.group_by(["lang", "phrase", "bit"]).aggregate([("f", "sum")])
-            yield from counted.rename_columns(["lang", "phrase", "bit", "f"]).to_batches()
+                # Whether a frequent part begins at each word.
+                begin = np.flatnonzero(at + part <= bounds[chunk + 1])
+                bit = key(begin, part) & _LOW
+                fits[:] = False
+                fits[begin] = bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+            times = batch.column("times")
+            for words in sizes:
+                begin = np.flatnonzero(owned & (at + words <= bounds[chunk + 1]))
+                for k in range(words - part + 1 if bitmap is not None else 0):
+                    begin = begin[fits[begin + k]]
+                where = pa.array(chunk[begin])
+                if sizes == PAIRS:
+                    table = pa.table({"key": pa.array(key(begin, words)), "f": times.take(where)})
+                    yield from table.group_by("key", use_threads=False).aggregate([("f", "sum")]).rename_columns(["key", "f"]).to_batches()
+                    continue
+                parts = [names.take(pa.array(code[begin + k])) for k in range(words)]
+                table = pa.table(
+                    {
+                        "lang": batch.column("lang").take(where),
+                        "phrase": pc.binary_join_element_wise(*parts, " "),
+                        "key": pa.array(key(begin, words)),
+                        "f": times.take(where),
+                    }
+                )
+                counted = table.group_by(["lang", "phrase", "key"], use_threads=False).aggregate([("f", "sum")])
+                counted = counted.append_column("words", pa.array(np.full(len(counted), words, np.int32)))
+                yield from counted.rename_columns(["lang", "phrase", "key", "f", "words"]).to_batches()
 
     return run
 
 
 def _bitmap(frequent: DataFrame) -> Callable[[], np.ndarray]:
     """The bits of frequent phrases, sent to tasks as one array of 2^:data:`BITS` bits."""
-    blocks = frequent.groupBy(F.shiftright("bit", 15).alias("block")).agg(
-        F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")
+    bit = F.col("key").bitwiseAND(_LOW)
+    blocks = frequent.groupBy(F.shiftright(bit, 15).alias("block")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")
     )
     bits = np.zeros((1 << BITS - 15, 4096), np.uint8)
     for row in blocks.toLocalIterator():
@@ -163,16 +188,20 @@ def phrase_counts(docs: DataFrame, at_least: int, lang: str = "lang", text: str
     source = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
     chunks = source.mapInArrow(_chunk_rows, "lang string, chunk string, owned bigint, times bigint")
     chunks = stored(chunks.groupBy("lang", "chunk", "owned").agg(F.sum("times").alias("times")), "chunks")
-    schema = "lang string, phrase string, bit bigint, f bigint"
-    levels, shorter = [], None
-    for words in range(1, LONGEST + 1):
-        found = chunks.mapInArrow(_phrase_rows(words, shorter), schema)
-        counted = found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.first("bit").alias("bit"))
-        frequent = stored(counted.where(F.col("f") >= at_least), f"phrases_{words}")
-        levels.append(frequent.select("lang", "phrase", F.lit(words).alias("words"), "f"))
-        shorter = _bitmap(frequent)
+    schema = "lang string, phrase string, key bigint, f bigint, words int"
+
+    def frequent(found: DataFrame, keys: list[str], name: str) -> DataFrame:
+        counted = found.groupBy(*keys).agg(F.sum("f").alias("f"), *([F.first("key").alias("key")] if "key" not in keys else []))
+        return stored(counted.where(F.col("f") >= at_least), name)
+
+    text_keys = ["lang", "phrase", "words"]
+    words = frequent(chunks.mapInArrow(_phrase_rows(range(1, 2)), schema), text_keys, "words")
+    pairs = chunks.mapInArrow(_phrase_rows(PAIRS, 1, _bitmap(words)), "key bigint, f bigint")
+    pairs = frequent(pairs, ["key"], "pairs")
+    longer = chunks.mapInArrow(_phrase_rows(range(2, LONGEST + 1), 2, _bitmap(pairs)), schema)
+    phrases = words.unionByName(frequent(longer, text_keys, "phrases"))
     totals = chunks.groupBy("lang").agg(F.sum(F.col("owned") * F.col("times")).alias("n"))
-    return reduce(DataFrame.unionByName, levels), totals
+    return phrases.select("lang", "phrase", "words", "f"), totals
 
 
 def _words(phrase: str, start: Column | int, length: Column | int) -> Column:
