@@ -13,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.functions.dates import utc_day
 from wayfare.operators.skew import number_rows
 from wayfare.session import materialize
 
@@ -184,6 +185,38 @@ def _settled_sql(field: str) -> str:
 )"""
 
 
+def report_completeness(legs: DataFrame) -> DataFrame:
+    """How much of each month's clean legs was known at the end of that month and of each later one.
+
+    Tells how long to wait before a monthly report can be trusted.  Months are
+    calendar months in UTC.  Returns ``flight_month, months_after, known,
+    total, share``, up to the last month in which any leg arrived.
+    """
+
+    def month(day: Column) -> Column:
+        return (F.year(day) * 12 + F.month(day)).cast("int")
+
+    dated = clean_legs(legs).where("flight_date is not null")
+    flown = F.trunc("flight_date", "month").cast("date")
+    # From here on there is one row for each month of flight and month of receipt.
+    arrived = materialize(
+        dated.groupBy(flown.alias("flight_month"), month(utc_day(F.col("received_at"))).alias("received")).agg(
+            F.count("*").alias("legs")
+        )
+    )
+    after = F.greatest(F.col("received") - month(F.col("flight_month")), F.lit(0))
+    counts = arrived.groupBy("flight_month", after.alias("months_after")).agg(F.sum("legs").alias("legs"))
+    last = arrived.agg(F.max("received")).scalar()
+    every = arrived.select("flight_month").distinct().withColumn(
+        "months_after", F.explode(F.sequence(F.lit(0), F.greatest(last - month(F.col("flight_month")), F.lit(0))))
+    )
+    so_far = Window.partitionBy("flight_month").orderBy("months_after")
+    known = F.coalesce(F.sum("legs").over(so_far), F.lit(0)).alias("known")
+    total = F.sum("legs").over(Window.partitionBy("flight_month")).alias("total")
+    shown = every.join(counts, ["flight_month", "months_after"], "left").select("flight_month", "months_after", known, total)
+    return shown.withColumn("share", F.col("known") / F.col("total"))
+
+
 CLEAN_LEGS_SQL = f"""
 WITH known AS (
   SELECT passenger_id, flight_id, {_code_sql("from_country")} AS from_country,
@@ -227,3 +260,21 @@ SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_afte
        COUNT(DISTINCT passenger_id) / cohort_size AS share
 FROM f JOIN c USING (passenger_id) JOIN s USING (cohort) GROUP BY cohort, months_after, cohort_size
 """
+
+# Counts the legs received before the end of each month anew.
+REPORT_COMPLETENESS_SQL = f"""
+WITH clean AS ({CLEAN_LEGS_SQL}), legs AS (
+  SELECT CAST(date_trunc('month', flight_date) AS DATE) AS flight_month,
+         DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS received
+  FROM clean WHERE flight_date IS NOT NULL
+), months AS (
+  SELECT flight_month, unnest(range(0, greatest(
+    date_diff('month', flight_month, (SELECT MAX(received) FROM legs)), 0) + 1)) AS months_after
+  FROM (SELECT DISTINCT flight_month FROM legs)
+)
+SELECT flight_month, CAST(months_after AS INTEGER) AS months_after,
+       COUNT(*) FILTER (WHERE months_after = date_diff('month', flight_month, (SELECT MAX(received) FROM legs))
+         OR received < flight_month + to_months(CAST(months_after + 1 AS INTEGER))) AS known,
+       COUNT(*) AS total, known / total AS share
+FROM months JOIN legs USING (flight_month) GROUP BY ALL
+"""

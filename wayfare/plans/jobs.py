@@ -252,6 +252,10 @@ def nights_in_country(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.nights_in_country(legs_of(spark, folder))
 
 
+def report_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.report_completeness(legs_of(spark, folder))
+
+
 def trip_segments(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_segments(legs_of(spark, folder))
 
