@@ -4,7 +4,9 @@ Both sides are fingerprinted alike: every run of ``GRAM`` words is hashed, and
 of every window of consecutive hashes the smallest is kept.  Two texts that
 share ``SPAN`` consecutive words therefore share a fingerprint inside that
 span, so a join on fingerprints misses none of them.  Each match is then
-extended word by word on both sides, which also rules out hash collisions.
+checked and extended word by word on both sides.  Words are compared by 64-bit
+hashes, and each fingerprint carries only those around it, so what is held of a
+benchmark in memory does not depend on how long its items or words are.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def _packed(hashed: Column, position: Column) -> Column:
 
 
 def with_fingerprints(texts: DataFrame, text: str) -> DataFrame:
-    """``texts`` plus ``words`` and ``fingerprints`` (an array of packed longs)."""
+    """``texts`` plus ``words``, their ``hashes`` and ``fingerprints`` (an array of packed longs)."""
 
     def hashed(a, b):
         return F.xxhash64(a, b)
@@ -46,8 +48,8 @@ def with_fingerprints(texts: DataFrame, text: str) -> DataFrame:
     n = F.size("words")
     return (
         texts.withColumn("words", alphanumeric_words(F.col(text)))
-        .withColumn("_g1", F.transform("words", lambda w: F.xxhash64(w)))
-        .withColumn("_g2", F.zip_with("_g1", _shifted(F.col("_g1"), 1), hashed))
+        .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+        .withColumn("_g2", F.zip_with("hashes", _shifted(F.col("hashes"), 1), hashed))
         .withColumn("_g4", F.zip_with("_g2", _shifted(F.col("_g2"), 2), hashed))
         .withColumn("_p", F.transform("_g4", _packed))
         # Sliding minima over 2, 4 and then SPAN - GRAM + 1 = 7 hashes.
@@ -55,13 +57,13 @@ def with_fingerprints(texts: DataFrame, text: str) -> DataFrame:
         .withColumn("_m4", F.zip_with("_m2", _shifted(F.col("_m2"), 2), smaller))
         .withColumn("_m7", F.zip_with("_m4", _shifted(F.col("_m4"), 3), smaller))
         .withColumn("fingerprints", F.array_distinct(F.slice("_m7", 1, F.greatest(n - SPAN + 1, F.lit(0)))))
-        .drop("_g1", "_g2", "_g4", "_p", "_m2", "_m4", "_m7")
+        .drop("_g2", "_g4", "_p", "_m2", "_m4", "_m7")
     )
 
 
-def _word_keys(words: Column) -> Column:
+def _word_keys(hashes: Column) -> Column:
     """One packed key per single word, apart from the keys of longer runs."""
-    return F.transform(words, lambda w, i: _packed(F.xxhash64(w, F.lit("word")), i))
+    return F.transform(hashes, lambda h, i: _packed(F.xxhash64(h, F.lit("word")), i))
 
 
 def _benchmark_keys(benchmark: DataFrame, item: str, text: str) -> DataFrame:
@@ -69,30 +71,37 @@ def _benchmark_keys(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     items = with_fingerprints(benchmark.select(F.col(item).cast("string").alias("item"), text), text)
     items = items.withColumn("need", F.least(F.size("words"), F.lit(SPAN))).where("need > 0")
     longest = F.array_max(F.transform("words", lambda w, i: F.struct(F.char_length(w), -i)))
-    anchor = F.slice(_word_keys(F.col("words")), 1 - longest["col2"], 1)
+    anchor = F.slice(_word_keys(F.col("hashes")), 1 - longest["col2"], 1)
     is_short = F.col("need") < SPAN
+
+    def entry(key: Column) -> Column:
+        at = key.bitwiseAND(F.lit(POSITION)).cast("int")
+        before = F.least(at, F.lit(SPAN - 1))
+        return F.struct(
+            F.shiftright(key, 31).alias("hash"),
+            before.alias("item_at"),
+            F.slice("hashes", at - before + 1, 2 * (SPAN - 1) + GRAM).alias("around"),
+        )
+
     return items.select(
-        F.explode(F.when(is_short, anchor).otherwise(F.col("fingerprints"))).alias("key"),
+        F.explode(F.transform(F.when(is_short, anchor).otherwise(F.col("fingerprints")), entry)).alias("entry"),
         F.when(is_short, 1).otherwise(GRAM).alias("gram"),
         "need",
         "item",
-        F.col("words").alias("item_words"),
-    ).select(
-        F.shiftright("key", 31).alias("hash"),
-        F.col("key").bitwiseAND(POSITION).cast("int").alias("item_at"),
-        "gram",
-        "need",
-        "item",
-        "item_words",
-    )
+    ).select("entry.*", "gram", "need", "item")
+
 
+def _same(offset: Column | int) -> Column:
+    """Whether document and item have the same word ``offset`` words after the start of the match."""
+    same = F.get("hashes", F.col("at") + offset) == F.get("around", F.col("item_at") + offset)
+    return F.coalesce(same, F.lit(False))
 
-def _agreeing(at: Column, item_at: Column, step: int) -> Column:
-    """How many words next to the match agree in the given direction, up to ``SPAN - 1``."""
+
+def _agreeing(start: Column | int, step: int) -> Column:
+    """How many words from ``start`` on agree in the given direction, up to ``SPAN - 1``."""
     run = F.lit(0)
-    for j in range(SPAN - 1, 0, -1):
-        same = F.get("words", at + j * step) == F.get("item_words", item_at + j * step)
-        run = F.when(same, run + 1).otherwise(0)
+    for j in range(SPAN - 2, -1, -1):
+        run = F.when(_same(start + j * step), run + 1).otherwise(0)
     return run
 
 
@@ -118,7 +127,9 @@ def find_leaks(
     )
     own = F.col("fingerprints")
     if has_short_items:
-        own = F.concat(own, _word_keys(F.col("words")))
+        own = F.concat(own, _word_keys(F.col("hashes")))
+
+    found = reduce(lambda all_same, j: all_same & ((F.col("gram") <= j) | _same(j)), range(1, GRAM), _same(0))
 
     def block(number: int) -> DataFrame:
         # The summary key matches once per document, so documents without hits stay in the result.
@@ -126,17 +137,18 @@ def find_leaks(
         part = keys.where(F.pmod("hash", F.lit(blocks)) == number)
         wanted = F.broadcast(part.unionByName(summary, allowMissingColumns=True))
         return (
-            fingerprinted.select("doc", "text_hash", "words", F.explode(F.array_append(own, F.lit(SUMMARY).cast("long"))).alias("key"))
+            fingerprinted.select("doc", "text_hash", "hashes", F.explode(F.array_append(own, F.lit(SUMMARY).cast("long"))).alias("key"))
             .withColumn("hash", F.shiftright("key", 31))
             .join(wanted, "hash")
             .withColumn("at", F.col("key").bitwiseAND(POSITION).cast("int"))
-            .withColumn("left", _agreeing(F.col("at"), F.col("item_at"), -1))
-            .withColumn("right", _agreeing(F.col("at") + F.col("gram") - 1, F.col("item_at") + F.col("gram") - 1, 1))
+            .where(F.col("need").isNull() | found)
+            .withColumn("left", _agreeing(-1, -1))
+            .withColumn("right", _agreeing(F.col("gram"), 1))
             .where("need is null or left + gram + right >= need")
             .select(
                 "doc",
                 "text_hash",
-                F.when(F.col("need").isNull(), F.size("words")).alias("n_words"),
+                F.when(F.col("need").isNull(), F.size("hashes")).alias("n_words"),
                 "item",
                 F.when(
                     F.col("need").isNotNull(),
