@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.text import blank_separated_words
+from wayfare.llm.text import blank_separated_words, spare_names
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
@@ -38,7 +38,8 @@ DEFAULT_RULES = [
     Rule("symbols_per_word", None, 0.2),
     Rule("upper_case_ratio", None, 0.5),
     Rule("dup_line_ratio", None, 0.5),
-    Rule("stop_word_share", 0.04, None),
+    # About one word in six of labelled prose is a stop word, and never fewer than one in twenty.
+    Rule("stop_word_ratio", 0.04, None),
 ]
 
 
@@ -72,36 +73,38 @@ def _n_repeat_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), marked).otherwise(0)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` plus one struct column ``measures`` with counts and ratios of each text.
+def measure(docs: DataFrame, text: str = "text", name: str = "measures") -> DataFrame:
+    """``docs`` plus one struct column called ``name`` with counts and ratios of each text.
 
     Null text counts as empty, and every count and ratio of an empty text is 0.
+    Only an input column of that very name is replaced.
     """
+    words, lines, hashes, windows, counts = spare_names(docs, "words", "lines", "hashes", "windows", "counts")
     body = F.coalesce(F.col(text), F.lit(""))
     staged = (
-        docs.withColumn("_words", blank_separated_words(F.col(text)))
+        docs.withColumn(words, blank_separated_words(F.col(text)))
         .withColumn(
-            "_lines", F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+            lines, F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
         )
-        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_windows", _three_word_windows(F.col("_hashes")))
+        .withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
+        .withColumn(windows, _three_word_windows(F.col(hashes)))
         .withColumn(
-            "_counts",
+            counts,
             F.struct(
-                F.size("_words").cast("long").alias("n_words"),
-                F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+                F.size(words).cast("long").alias("n_words"),
+                F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-                F.size("_lines").cast("long").alias("n_lines"),
-                (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                _n_repeat_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
+                F.size(lines).cast("long").alias("n_lines"),
+                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                _n_repeat_words(F.col(windows)).cast("long").alias("n_repeat_words"),
                 (F.char_length(body) - F.char_length(F.regexp_replace(body, "[A-Z]+", ""))).alias("n_upper"),
-                F.size(F.array_intersect("_words", F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"),
+                F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
             ),
         )
     )
-    c = F.col("_counts")
+    c = F.col(counts)
     return staged.withColumn(
-        "measures",
+        name,
         F.struct(
             *[c[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
             _ratio(c["n_repeat_words"], c["n_words"]).alias("repeat_word_ratio"),
@@ -109,9 +112,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             _ratio(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
             _ratio(c["n_upper"], c["word_chars"]).alias("upper_case_ratio"),
             _ratio(c["n_dup_lines"], c["n_lines"]).alias("dup_line_ratio"),
-            (c["n_stop_words"] / len(STOP_WORDS)).alias("stop_word_share"),
+            _ratio(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
         ),
-    ).drop("_words", "_lines", "_hashes", "_windows", "_counts")
+    ).drop(words, lines, hashes, windows, counts)
 
 
 def passes(rules: list[Rule], measures: str = "measures") -> Column:

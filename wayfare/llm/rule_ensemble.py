@@ -25,7 +25,7 @@ STATISTICS = [
     "symbols_per_word",
     "upper_case_ratio",
     "dup_line_ratio",
-    "stop_word_share",
+    "stop_word_ratio",
 ]
 
 

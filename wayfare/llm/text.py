@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -10,6 +10,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 
 
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` behind as many underscores as set them all apart from the columns of ``df``."""
+    taken, mark = {c.lower() for c in df.columns}, "_"
+    while taken & {mark + name for name in names}:
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     is_ascii = F.octet_length(text) == F.char_length(text)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.quality_rules import Rule, measure, passes
-from wayfare.llm.text import lower_ascii
+from wayfare.llm.text import lower_ascii, spare_names
 from wayfare.session import materialize
 
 
@@ -61,15 +61,16 @@ def _matching_rule(rules: list[UrlRule], field: str) -> Column:
 
 def with_outcomes(pages: DataFrame, html: str = "html", rules: list[Rule] = PAGE_RULES) -> DataFrame:
     """``pages`` plus the boolean ``bad``, judged on the text left without markup."""
+    visible, measures = spare_names(pages, "visible", "measures")
     unmarked = F.regexp_replace(html, "(?is)<(script|style)\\b.*?</\\1>|<[^>]*>", " ")
-    judged = measure(pages.withColumn("_visible", unmarked), "_visible")
-    return judged.withColumn("bad", ~passes(rules)).drop("_visible", "measures")
+    judged = measure(pages.withColumn(visible, unmarked), visible, measures)
+    return judged.withColumn("bad", ~passes(rules, measures)).drop(visible, measures)
 
 
 def _strength(groups: DataFrame, parent_share: str) -> float:
     """Pseudo-observations of a beta prior, by the method of moments over the groups' outcomes."""
     p, n = F.col(parent_share), F.col("n")
-    spread = groups.agg(
+    spread = groups.where("n > 0").agg(
         F.sum(n * F.pow(F.col("n_bad") / n - p, 2)).alias("between"),
         F.sum(p * (1 - p)).alias("chance"),
         F.sum(n * p * (1 - p)).alias("within"),
@@ -85,8 +86,9 @@ def _strength(groups: DataFrame, parent_share: str) -> float:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Per host: outcomes, posterior mean and standard deviation of its share of bad pages.
 
-    ``outcomes`` has ``host`` and a boolean ``bad``; rows where either is null are
-    left out.  Counting is a partial aggregate, so a host with most of the pages
+    ``outcomes`` has ``host`` and a boolean ``bad``.  A host whose rows all have a
+    null ``bad`` has no outcomes and is judged as its registered domain, or else
+    its suffix, leads to expect.  Rows without a host are left out.  Counting is a partial aggregate, so a host with most of the pages
     costs no more than any other.
     """
     name = F.regexp_replace("host", ":[0-9]*$", "")
@@ -96,9 +98,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffix = F.coalesce(suffix, F.substring_index(name, ".", -1))
     rest = F.expr("left(name, greatest(length(name) - length(suffix) - 1, 0))")
     hosts = materialize(
-        outcomes.where("host is not null and bad is not null")
+        outcomes.where("host != ''")
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+        .agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
         .withColumn("name", name)
         .withColumn("suffix", suffix)
         .withColumn("domain", F.concat_ws(".", F.substring_index(rest, ".", -1), "suffix"))
@@ -139,17 +141,21 @@ def judge_urls(
 
     The longest rule that fits decides; else a host is blocked when even the
     lower posterior bound of its bad share (``z`` standard deviations below the
-    mean) exceeds ``max_bad_share``.  Hosts without outcomes, and urls without a
-    host, are allowed.  One row per input row; clashing input columns are replaced.
+    mean) exceeds ``max_bad_share``.  Hosts without outcomes are judged by those of
+    their registered domain, suffix or all pages, whichever is nearest.  Urls
+    without a host are allowed.  One row per input row; clashing input columns are replaced.
     """
     found = pages.withColumn("host", host_of(F.col(url))).withColumn("path", path_of(F.col(url)))
-    blocked = host_reputation(outcomes).where(F.col("bad_share") - z * F.col("bad_share_sd") > max_bad_share)
-    blocked = blocked.select("host", F.lit("block").alias("_reputation"))
+    unseen = found.select("host", F.lit(None).cast("boolean").alias("bad"))
+    known = host_reputation(outcomes.select("host", "bad").unionByName(unseen))
+    (reputation,) = spare_names(found, "reputation")
+    blocked = known.where(F.col("bad_share") - z * F.col("bad_share_sd") > max_bad_share)
+    blocked = blocked.select("host", F.lit("block").alias(reputation))
     return (
         found.withColumn("rule", _matching_rule(rules, "name"))
         .join(blocked, "host", "left")
         .withColumn(
-            "verdict", F.coalesce(_matching_rule(rules, "verdict"), F.col("_reputation"), F.lit("allow"))
+            "verdict", F.coalesce(_matching_rule(rules, "verdict"), F.col(reputation), F.lit("allow"))
         )
-        .drop("_reputation")
+        .drop(reputation)
     )
