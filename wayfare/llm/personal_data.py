@@ -223,6 +223,19 @@ class _ShapeTable(dict):
         return self[shape]
 
 
+RUNS, CELLS = 1000, 1 << 18  # runs of words decoded together, and their number times the longest
+
+
+def _run_groups(sizes: np.ndarray) -> Iterator[slice]:
+    """Cuts ascending ``sizes`` into groups of at most :data:`RUNS` runs and :data:`CELLS` padded words."""
+    start = 0
+    while start < len(sizes):
+        part = sizes[start : start + RUNS]
+        fitting = np.searchsorted(part * np.arange(1, len(part) + 1), CELLS, "right")
+        yield slice(start, start + max(1, int(fitting)))
+        start += max(1, int(fitting))
+
+
 def tag_words(model: ConditionalRandomField, texts: list[bytes]) -> list[dict[int, str]]:
     """Per text: the positions of words that are not ``other``, with their labels.
 
@@ -247,7 +260,7 @@ def tag_words(model: ConditionalRandomField, texts: list[bytes]) -> list[dict[in
     starts_of_texts = np.cumsum([1] + [len(row) + 1 for row in words])
     found: list[dict[int, str]] = [{} for _ in texts]
     order = np.argsort(ends - starts, kind="stable")
-    for group in np.array_split(order, len(order) // 1000 + 1) if len(order) else []:
+    for group in (order[part] for part in _run_groups((ends - starts)[order])):
         first, sizes = starts[group], ends[group] - starts[group]
         runs = emissions[np.minimum(first[:, None] + np.arange(sizes.max()), len(ids) - 1)]
         # A sure neighbour adds the move from or to ``other``; beyond an end of the text there is none.
