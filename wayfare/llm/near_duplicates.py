@@ -280,15 +280,24 @@ def _links_in_families(undecided: DataFrame, sketches: DataFrame, texts: DataFra
     return rows.repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(run, "a bigint, b bigint")
 
 
+def _one_text_each(source: DataFrame) -> DataFrame:
+    """``doc, text`` with the first text by order of each repeated id; rows without an id all stay."""
+    repeated = materialize(source.where("doc is not null").groupBy("doc").count().where("count > 1").select("doc"))
+    if repeated.isEmpty():
+        return source
+    firsts = source.join(repeated, "doc", "left_semi").groupBy("doc").agg(F.min("text").alias("text"))
+    return materialize(source.join(repeated, "doc", "left_anti").unionByName(firsts))
+
+
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` (smallest linked id) and ``kept``.
+    """One row per document: ``n_shingles``, ``component_id`` (smallest linked id) and ``kept``.
 
     One document of each group is kept.  Texts without words have no shingles
     and are linked with nothing.  Rows with the same id are one document of
     which the first text by order counts; rows without an id cannot be linked
     and come back with a null component, kept.
     """
-    source = docs.select(F.col(doc).cast("bigint").alias("doc"), F.col(text).alias("text"))
+    source = _one_text_each(docs.select(F.col(doc).cast("bigint").alias("doc"), F.col(text).alias("text")))
     sketches = materialize(_sketches(source))
     worded = sketches.where("n_shingles > 0 and doc is not null")
     # Documents with equal sets share the fate of the first of them.
