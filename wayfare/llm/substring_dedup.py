@@ -141,13 +141,18 @@ def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(keys).agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
 
 
+# Below, keys are stored before rows are joined with them.  Spark splits a hot key's rows over
+# several tasks only in a join whose sides both come straight from a shuffle.
+
+
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once, found in :data:`PARTS` turns."""
     found = []
     for part in range(PARTS):
         own = rows.where(F.pmod(key, F.lit(PARTS)) == part)
         several = own.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
-        found.append(stored(own.join(several, key, "left_semi"), "recurring"))
+        with briefly_stored(several, "recurring_keys") as keys:
+            found.append(stored(own.join(keys, key, "left_semi"), "recurring"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -161,8 +166,9 @@ def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
     for part in range(PARTS):
         own = rows.where(F.pmod(keys[0], F.lit(PARTS)) == part)
         several = _firsts(own, keys).where("n > 1").select(*keys, "first")
-        later = own.join(several, keys).where(F.struct("doc", "place") != F.col("first"))
-        found.append(stored(later.select("doc", "place"), "repeats"))
+        with briefly_stored(several, "repeated_keys") as known:
+            later = own.join(known, keys).where(F.struct("doc", "place") != F.col("first"))
+            found.append(stored(later.select("doc", "place"), "repeats"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -184,6 +190,7 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
         rows = _recurring(every, "anchor")
     later, firsts = _later(rows, ["anchor", "stretch"]), _firsts(rows, ["anchor", "stretch"])
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    contested = stored(contested, "contested")
     edges = firsts.join(contested, "anchor").groupBy("first.doc").agg(F.collect_list("first.place").alias("places"))
     windows = known.join(edges, "doc").select("doc", "text", "places")
     windows = windows.mapInArrow(_window_rows, "doc bigint, window bigint, check bigint, place bigint")
