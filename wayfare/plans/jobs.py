@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import companions, graphs, itineraries, journeys, models, quality, sketches, traffic, trips
+from wayfare.operators import companions, graphs, groups, itineraries, journeys, models, quality, sketches, traffic, trips
 from wayfare.plans import ingest, reports, tables
 from wayfare.schemas import LEGS_CSV_TO_TABLE, LEGS_RECORD, PASSENGERS_CSV_TO_TABLE, conform
 from wayfare.session import RECOMMENDED_CONF, durable_root, work_folder
@@ -229,6 +229,10 @@ def similar_travelers(spark: SparkSession, folder: str) -> DataFrame:
     return companions.similar_travelers(legs_of(spark, folder))
 
 
+def groups_flown_together(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.groups_flown_together(legs_of(spark, folder))
+
+
 def companion_churn(spark: SparkSession, folder: str) -> DataFrame:
     return companions.companion_churn(legs_of(spark, folder))
 
