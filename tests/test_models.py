@@ -7,6 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
+from wayfare.operators import models
 from wayfare.plans import jobs
 
 FOLDERS = ["small", "odd"]
@@ -81,3 +82,50 @@ def test_resent_last_leg_is_held_out_whole(spark):
     found = {r["passenger_id"]: r for r in next_destination_model(spark.createDataFrame(rows, schema)).collect()}
     assert found[1]["actual_country"] == "de"
     assert found[1]["predicted_country"] == "uk"
+
+
+FLOWN = "passenger_id long, flight_id long, from_country string, to_country string, flight_date date"
+
+
+def _monthly_legs(passengers):
+    """One leg a passenger in each month; ``passengers`` maps the month's first day to their number."""
+    return [(p, 100 * i + p, "fr", "uk", month) for i, (month, n) in enumerate(passengers.items()) for p in range(1, n + 1)]
+
+
+def test_forecast_meets_held_out_months(spark):
+    # Every month of the second year has twice the passengers of the same month before.
+    months = {dt.date(year, m, 28): (2 + m % 5) * (year - 2015) for year in (2016, 2017) for m in range(1, 13)}
+    known = {day: n for day, n in months.items() if day < dt.date(2017, 10, 1)}
+    rows = _monthly_legs(known) + [(1, 9001, "fr", "uk", dt.date(2017, 9, 30))]
+    # The month after has only begun, so it is forecast, not learned from.
+    begun = [(1, 9002, "fr", "uk", dt.date(2017, 10, 1))]
+    for legs in (rows, rows + begun):
+        found = models.route_demand_forecast(spark.createDataFrame(legs, FLOWN)).collect()
+        assert {r["month"]: r["forecast_passengers"] for r in found} == {
+            day.replace(day=1): n for day, n in months.items() if day >= dt.date(2017, 10, 1)
+        }
+
+
+def test_forecast_without_a_whole_year_before(spark):
+    months = {dt.date(2016 + (m + 1) // 12, (m + 1) % 12 + 1, 28): 6 for m in range(13)}
+    rows = _monthly_legs(months) + [(1, 9001, "fr", "uk", dt.date(2017, 2, 28))]
+    found = models.route_demand_forecast(spark.createDataFrame(rows, FLOWN)).collect()
+    assert [(r["forecast_passengers"], r["basis"]) for r in found] == [(6.0, "level")] * 3
+
+
+def test_segments_tell_planted_groups_apart(spark):
+    countries = ["fr", "uk", "de", "it", "es", "nl", "be", "pl"]
+    rows = []
+    for p in range(0, 20):  # one winter flight
+        rows.append((p, p, "fr", "uk", dt.date(2017, 1, 1 + p)))
+    for p in range(20, 40):  # there and back in summer
+        rows += [(p, 1000 + 2 * p + i, *("it", "es")[:: 1 - 2 * i], dt.date(2017, 7 + i, p - 19)) for i in (0, 1)]
+    for p in range(40, 60):  # all year, everywhere
+        rows += [
+            (p, 2000 + 24 * p + i, countries[i % 8], countries[(i + 1) % 8], dt.date(2017, 1 + i // 2, 1 + (p + i) % 28))
+            for i in range(24)
+        ]
+    found = {r["passenger_id"]: r["segment"] for r in models.passenger_segments(spark.createDataFrame(rows, FLOWN), k=3).collect()}
+    groups = [{found[p] for p in range(start, start + 20)} for start in (0, 20, 40)]
+    assert [len(g) for g in groups] == [1, 1, 1]
+    assert len(set.union(*groups)) == 3

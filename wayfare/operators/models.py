@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.session import materialize
+
 _ORDER = ["flight_date", "flight_id", "from_country", "to_country", "received_at"]
 
 
@@ -184,7 +186,7 @@ def passenger_segments(legs: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = passenger_features(legs)
+    features = materialize(passenger_features(legs))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
@@ -206,13 +208,14 @@ def passenger_segments(legs: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 
 def route_demand_forecast(legs: DataFrame, horizon: int = 3) -> DataFrame:
-    """Forecast distinct passengers per route for the ``horizon`` months after the data.
+    """Forecast distinct passengers per route for the ``horizon`` months after the last full one.
 
-    History is distinct passengers per (from, to, month).  Each future month
+    A month is full once the data reach its last day; later rows are too few to
+    compare.  History is distinct passengers per (from, to, month).  Each future month
     takes the same month a year earlier and scales it by the route's growth:
     the ratio of its last three months to the same three months a year
-    before.  Without a year-earlier value the forecast is the mean of the
-    route's last three months.  Output: ``from_country, to_country, month``
+    before.  Without a year-earlier value, or if the data begin after those
+    months, the forecast is the mean of the route's last three months.  Output: ``from_country, to_country, month``
     (first day), ``forecast_passengers double, basis string``.
     """
     dated = legs.where(
@@ -221,11 +224,13 @@ def route_demand_forecast(legs: DataFrame, horizon: int = 3) -> DataFrame:
     monthly = dated.groupBy(
         "from_country", "to_country", F.trunc("flight_date", "month").alias("month")
     ).agg(F.count_distinct("passenger_id").alias("passengers"))
-    last_month = dated.select(F.max(F.trunc("flight_date", "month"))).scalar()
+    first_month = dated.select(F.min(F.trunc("flight_date", "month"))).scalar()
+    last_month = dated.select(F.add_months(F.trunc(F.date_add(F.max("flight_date"), 1), "month"), -1)).scalar()
     recent_start = F.add_months(last_month, -2)
-    recent = monthly.where(F.col("month") >= recent_start)
+    recent = monthly.where(F.col("month").between(recent_start, last_month))
     year_ago = monthly.where(
-        (F.col("month") >= F.add_months(recent_start, -12)) & (F.col("month") <= F.add_months(last_month, -12))
+        F.col("month").between(F.add_months(recent_start, -12), F.add_months(last_month, -12))
+        & (first_month <= F.add_months(recent_start, -12))
     )
     growth = (
         recent.groupBy("from_country", "to_country")
@@ -269,18 +274,18 @@ def prediction_accuracy(predictions: DataFrame) -> DataFrame:
 # DuckDB statement of the same forecast, used by the tests as an exact check.
 ROUTE_DEMAND_FORECAST_SQL = """
 WITH d AS (
-  SELECT from_country, to_country, CAST(date_trunc('month', flight_date) AS DATE) AS month, passenger_id
+  SELECT from_country, to_country, CAST(date_trunc('month', flight_date) AS DATE) AS month, flight_date, passenger_id
   FROM flight_legs
   WHERE flight_date IS NOT NULL AND from_country IS NOT NULL AND to_country IS NOT NULL
 ), m AS (
   SELECT from_country, to_country, month, COUNT(DISTINCT passenger_id) AS passengers FROM d GROUP BY 1, 2, 3
 ), lm AS (
-  SELECT MAX(month) AS last FROM d
+  SELECT MIN(month) AS first, date_trunc('month', MAX(flight_date) + INTERVAL 1 DAY) - INTERVAL 1 MONTH AS last FROM d
 ), g AS (
   SELECT from_country, to_country,
-         SUM(CASE WHEN month >= lm.last - INTERVAL 2 MONTH THEN passengers END) AS recent,
+         SUM(CASE WHEN month >= lm.last - INTERVAL 2 MONTH AND month <= lm.last THEN passengers END) AS recent,
          SUM(CASE WHEN month >= lm.last - INTERVAL 14 MONTH AND month <= lm.last - INTERVAL 12 MONTH
-                  THEN passengers END) AS earlier
+                       AND lm.first <= lm.last - INTERVAL 14 MONTH THEN passengers END) AS earlier
   FROM m, lm GROUP BY from_country, to_country
 ), f AS (
   SELECT g.from_country, g.to_country, CAST(lm.last + s.step * INTERVAL 1 MONTH AS DATE) AS month,
