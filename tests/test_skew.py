@@ -48,6 +48,19 @@ def test_hot_flight_pairs_split_into_blocks(spark, skewed):
     assert_same(companions.summarize_pairs(rows), companions.PAIR_SUMMARY_SQL, skewed)
 
 
+def test_pairs_are_grouped_where_their_lists_arrive(spark, skewed):
+    """No pair-flight row is shuffled, and the hot passenger stands in the lists of others."""
+    legs = jobs.legs_of(spark, skewed)
+    summary = companions.pair_summary(legs)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "p1#" in line and "p2#" in line]
+    assert_same(summary, companions.PAIR_SUMMARY_SQL, skewed)
+    aboard = companions.passenger_flights(legs).select("passenger_id", "flight_id", "first_date", "last_date")
+    rows = companions.gathered_pairs(aboard, block=64)
+    assert rows.where("p1 = 0").isEmpty() and not rows.where("p2 = 0").isEmpty()
+    assert_same(companions.summarize_pairs(rows), companions.PAIR_SUMMARY_SQL, skewed)
+
+
 def test_return_trips_with_hot_passenger(spark, skewed):
     legs = jobs.legs_of(spark, skewed)
     assert_same(itineraries.return_trips(legs, legs_per_task=100), itineraries.RETURN_TRIPS_SQL, skewed)
