@@ -256,3 +256,26 @@ def test_merges_rewrite_changed_buckets_only(spark, scratch):
     # The changed bucket has its current rows and those before them, the others were not touched.
     assert len(before - files()) == 1
     assert len(files()) == len(before) + 1
+
+
+def test_merge_in_steps_keeps_no_copy_of_the_changes(spark, scratch, monkeypatch):
+    from wayfare.session import checkpoint_root
+    from wayfare.sources import buckets
+
+    monkeypatch.setattr(buckets, "ROWS_PER_STEP", 10)
+    schema = spark.createDataFrame([], "id long, n long").schema
+    table = buckets.BucketedTable(spark, scratch, schema, ["id"], buckets=8)
+
+    def kept():
+        return len(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**", recursive=True))
+
+    before = kept()
+
+    def newest(stored, new):
+        return stored.unionByName(new).groupBy("id").agg(F.max("n").alias("n"))
+
+    assert table.merge(spark.createDataFrame([], schema), newest) == []
+    for n in (1, 2, 3):
+        table.merge(spark.range(100 * n).select("id", F.lit(n).cast("long").alias("n")), newest)
+        assert sorted(map(tuple, table.read().collect())) == [(i, n) for i in range(100 * n)]
+    assert kept() == before
