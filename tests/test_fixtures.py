@@ -99,6 +99,12 @@ def test_pair_keys_flag_collisions(pairs_fixture):
     assert got[(20, 21)] == ("2021", False)
 
 
+def test_pair_keys_are_made_after_the_shuffle(pairs_fixture):
+    plan = companions.pair_keys(pairs_fixture)._jdf.queryExecution().executedPlan().toString()
+    assert "pair_key#" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "pair_key#" in line]
+
+
 def test_hundred_passengers_make_4950_pairs(spark):
     legs = legs_df(spark, [(i, 0, "fr", "de", D("2017-01-01")) for i in range(1, 101)])
     assert companions.pairs_on_flight(legs, 0).count() == 4950
