@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.functions.csv_fields import split_fields
+from wayfare.operators import companions
 from wayfare.operators.companions import flown_together
 from wayfare.operators.graphs import connected_components
 from wayfare.plans import jobs
@@ -57,3 +58,12 @@ def test_schema_job_names_a_missing_column(spark, tmp_path):
     spark.createDataFrame([], type(LEGS)(columns)).write.parquet(f"{tmp_path}/flight_legs.parquet")
     with pytest.raises(SchemaMismatch, match="flight_date"):
         jobs.legs_schema_conform(spark, str(tmp_path))
+
+
+def test_more_pairs_are_listed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(companions, "PAIRS_PER_LISTING", 10)
+    rows = [(p, f, None, None) for f in range(20) for p in range(5)]
+    aboard = spark.createDataFrame(rows, "passenger_id long, flight_id long, first_date date, last_date date")
+    lists, pairs = companions._companion_lists(aboard, companions.PAIR_BLOCK)
+    assert (pairs, lists.rdd.getNumPartitions()) == (200, 20)
+    assert lists.selectExpr("sum(size(others))").first()[0] == 200

@@ -35,6 +35,9 @@ PAIR_BLOCK = 4096
 # Pair-flight rows that one task groups, about.
 PAIRS_PER_TASK = 1_000_000
 
+# Pair-flight rows in the lists that one task makes, about.  It holds them until they are sent.
+PAIRS_PER_LISTING = 4_000_000
+
 # A passenger aboard more than one in this many passenger-flights counts as heavy.
 HEAVY_ONE_IN = 10_000
 
@@ -82,6 +85,9 @@ def _companion_lists(aboard: DataFrame, block: int) -> tuple[DataFrame, int]:
         people = people.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         people = people.withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
         group, fields = [*group, "_low", "_high"], [*fields, "_block"]
+    # The lists are many times the size of the rows they are made of, so tasks are dealt out by pairs, not by rows.
+    tasks = max(aboard.sparkSession.sparkContext.defaultParallelism, -(-int(pairs or 0) // PAIRS_PER_LISTING))
+    people = people.repartition(tasks, *group)
     flights = people.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("people"))
     each = flights.select(*group, "people", F.posexplode("people").alias("pos", "own")).where("pos + 1 < size(people)")
     others = F.slice("people", F.col("pos") + 2, F.size("people"))
