@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same, spark_rows
 from wayfare.operators import journeys, sketches
 from wayfare.plans import jobs
+from wayfare.schemas import LEGS
 
 
 def exposed_by_walking(rows, flight_id: int, days: int) -> set[tuple]:
@@ -73,3 +74,18 @@ def test_sample_does_not_depend_on_file_splits(spark, small, scratch):
         spark.conf.set(setting, before)
     assert samples[0][0] < samples[1][0]
     assert samples[0][1] == samples[1][1]
+
+
+def test_nights_number_stored_legs(spark, monkeypatch):
+    plans, number_rows = [], journeys.number_rows
+
+    def numbered(legs, *args):
+        plans.append(legs._jdf.queryExecution().executedPlan().toString())
+        return number_rows(legs, *args)
+
+    monkeypatch.setattr(journeys, "number_rows", numbered)
+    days = [dt.date(2017, 1, 1), dt.date(2017, 1, 4)]
+    rows = [(1, 1, "uk", "fr", days[0], dt.datetime(2017, 1, 9)), (1, 2, "fr", "uk", days[1], dt.datetime(2017, 1, 9))]
+    nights = journeys.nights_in_country(spark.createDataFrame(rows, LEGS)).collect()
+    assert [tuple(row) for row in nights] == [(1, "fr", 2017, 3)]
+    assert len(plans) == 1 and "Exchange" not in plans[0]

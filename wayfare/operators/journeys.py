@@ -85,7 +85,8 @@ def nights_in_country(legs: DataFrame, legs_per_task: int = LEGS_PER_TASK) -> Da
     two countries differ or one is unknown.  A night belongs to the year in
     which it begins.  Output: ``passenger_id, country, year, nights``.
     """
-    dated = clean_legs(legs).where(F.col("flight_date").isNotNull())
+    # Numbering reads the legs several times.
+    dated = materialize(clean_legs(legs).drop("received_at").where(F.col("flight_date").isNotNull()))
     order = [F.col("flight_date"), F.col("flight_id")]
     numbered = materialize(
         number_rows(dated, "passenger_id", order, "leg_no", legs_per_task).select(
