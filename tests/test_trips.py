@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from wayfare.operators.itineraries import return_trips
 from wayfare.operators.trips import trip_segments
 from wayfare.sources.tables import read_legs, table_path
 
@@ -68,3 +69,17 @@ def test_trips_without_legs(spark):
     found = trip_segments(spark.createDataFrame([], schema))
     assert found.count() == 0
     assert dict(found.dtypes)["countries"] == "array<string>"
+
+
+@pytest.mark.parametrize("job", [return_trips])
+def test_legs_are_read_once(spark, small, job):
+    legs = read_legs(spark, table_path(small, "flight_legs"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(legs.mapInArrow(counted, legs.schema)).collect()
+    assert read.value == legs.count()
