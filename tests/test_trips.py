@@ -71,7 +71,7 @@ def test_trips_without_legs(spark):
     assert dict(found.dtypes)["countries"] == "array<string>"
 
 
-@pytest.mark.parametrize("job", [return_trips])
+@pytest.mark.parametrize("job", [return_trips, trip_segments])
 def test_legs_are_read_once(spark, small, job):
     legs = read_legs(spark, table_path(small, "flight_legs"))
     read = spark.sparkContext.accumulator(0)

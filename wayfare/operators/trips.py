@@ -110,9 +110,9 @@ def ordered_legs(legs: DataFrame, gap_days: int, block_legs: int = BLOCK_LEGS) -
         F.struct("flight_date", F.col("from_country").isNull(), "from_country", F.col("to_country").isNull(), "to_country")
     )
     known = legs.where("passenger_id is not null and flight_id is not null and flight_date is not null")
-    single = known.groupBy("passenger_id", "flight_id").agg(first.alias("leg")).select(
+    single = materialize(known.groupBy("passenger_id", "flight_id").agg(first.alias("leg")).select(
         "passenger_id", "flight_id", "leg.flight_date", "leg.from_country", "leg.to_country"
-    )
+    ))
     # A break depends on days only, of which even a busy passenger has few.
     days = single.select("passenger_id", "flight_date").distinct()
     last = F.lag("flight_date").over(Window.partitionBy("passenger_id").orderBy("flight_date"))
@@ -120,7 +120,8 @@ def ordered_legs(legs: DataFrame, gap_days: int, block_legs: int = BLOCK_LEGS) -
     opening = single.groupBy("passenger_id", "flight_date").agg(F.min("flight_id").alias("flight_id"))
     breaks = late.join(opening, ["passenger_id", "flight_date"]).select("passenger_id", "flight_id", F.lit(True).alias("b"))
     marked = single.join(breaks, ["passenger_id", "flight_id"], "left").withColumn("breaks", F.coalesce("b", F.lit(False)))
-    numbered = number_rows(marked.drop("b"), "passenger_id", [F.col("flight_date"), F.col("flight_id")], "leg_no")
+    # Numbering reads the legs several times.
+    numbered = number_rows(materialize(marked.drop("b")), "passenger_id", [F.col("flight_date"), F.col("flight_id")], "leg_no")
     return numbered.withColumn("block", F.floor((F.col("leg_no") - 1) / block_legs))
 
 
