@@ -64,3 +64,26 @@ def test_pairs_are_grouped_where_their_lists_arrive(spark, skewed):
 def test_return_trips_with_hot_passenger(spark, skewed):
     legs = jobs.legs_of(spark, skewed)
     assert_same(itineraries.return_trips(legs, legs_per_task=100), itineraries.RETURN_TRIPS_SQL, skewed)
+
+
+def test_a_passengers_companions_are_counted_in_one_place(spark, skewed, monkeypatch):
+    monkeypatch.setattr(companions, "HEAVY_ONE_IN", 20)
+    legs = jobs.legs_of(spark, skewed)
+    counts = companions.companion_counts(legs).withColumn("part", F.spark_partition_id())
+    parts = counts.groupBy("passenger_id").agg(F.count_distinct("part").alias("parts"))
+    assert [row[0] for row in parts.where("parts > 1").collect()] == [0]
+    assert_same(companions.companion_degree(legs), companions.COMPANION_DEGREE_SQL, skewed)
+    assert_same(companions.top_companions(legs), companions.TOP_COMPANIONS_SQL, skewed)
+
+
+def test_pairs_keep_ids_of_any_size_and_dates_that_differ(spark):
+    ids = [-(1 << 63), -(1 << 32), -1, 0, (1 << 31) - 1, 1 << 31, (1 << 32) + 5, (1 << 63) - 1]
+    days = [None, "2017-05-02", "2017-05-01"]
+    rows = [(who, flight, days[(n + flight) % 3] if flight else None) for n, who in enumerate(ids) for flight in range(3)]
+    aboard = spark.createDataFrame(rows, "passenger_id long, flight_id long, day string").select(
+        "passenger_id", "flight_id", F.to_date("day").alias("first_date"), F.to_date("day").alias("last_date")
+    )
+    found = companions.in_id_order(companions.gathered_pairs(aboard)).select("p1", "p2", "flightId", "date", "last")
+    expected = companions.pairs_of(aboard).select("p1", "p2", "flightId", "date", "last")
+    assert found.count() == 3 * 28
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
