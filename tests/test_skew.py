@@ -87,3 +87,21 @@ def test_pairs_keep_ids_of_any_size_and_dates_that_differ(spark):
     expected = companions.pairs_of(aboard).select("p1", "p2", "flightId", "date", "last")
     assert found.count() == 3 * 28
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_names_are_attached_without_sorting_legs(spark, skewed, large_tables):
+    named = traffic.legs_with_names(jobs.legs_of(spark, skewed), jobs.passengers_of(spark, skewed))
+    assert "Sort" not in _plan(named)
+    assert_same(named, traffic.LEGS_WITH_NAMES_SQL, skewed)
