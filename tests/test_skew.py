@@ -105,3 +105,9 @@ def test_names_are_attached_without_sorting_legs(spark, skewed, large_tables):
     named = traffic.legs_with_names(jobs.legs_of(spark, skewed), jobs.passengers_of(spark, skewed))
     assert "Sort" not in _plan(named)
     assert_same(named, traffic.LEGS_WITH_NAMES_SQL, skewed)
+
+
+def test_flights_are_sized_without_repeating_legs(spark, skewed):
+    loads = traffic.flight_loads(jobs.legs_of(spark, skewed))
+    assert "Expand" not in _plan(loads)
+    assert_same(loads, traffic.FLIGHT_LOADS_SQL, skewed)
