@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from wayfare.operators import companions, itineraries, traffic
+from wayfare.operators import companions, itineraries, models, traffic
 from wayfare.plans import jobs
 
 
@@ -107,6 +107,10 @@ def test_names_are_attached_without_sorting_legs(spark, skewed, large_tables):
     assert_same(named, traffic.LEGS_WITH_NAMES_SQL, skewed)
 
 
+def test_destinations_are_learnt_without_sorting_legs_to_join_them(spark, skewed, large_tables):
+    assert "ShuffledHashJoin [passenger_id" in _plan(models.next_destination_model(jobs.legs_of(spark, skewed)))
+
+
 def test_flights_are_sized_without_repeating_legs(spark, skewed):
     loads = traffic.flight_loads(jobs.legs_of(spark, skewed))
     assert "Expand" not in _plan(loads)

@@ -64,15 +64,19 @@ def next_destination_model(legs: DataFrame, smoothing: float = SMOOTHING_SHARE)
     ).withColumn("pos", _position())
     last = usable.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("last_pos"))
     held = last.where(F.col("n") >= 2)
-    same_route = F.struct("from_country", "to_country", "flight_date").eqNullSafe(
+    same_route = F.struct("pos.from_country", "pos.to_country", "pos.flight_date").eqNullSafe(
         F.struct("last_pos.from_country", "last_pos.to_country", "last_pos.flight_date")
     )
     # A flight recorded several times is held out whole, copies that arrived earlier included.
-    held_out = F.col("flight_id").eqNullSafe(F.col("last_pos.flight_id")) & (
-        F.col("flight_id").isNotNull() | same_route
+    held_out = F.col("pos.flight_id").eqNullSafe(F.col("last_pos.flight_id")) & (
+        F.col("pos.flight_id").isNotNull() | same_route
     )
+    # One row per passenger is hashed, so no task has to hold and sort its legs.
     training = (
-        usable.join(held, "passenger_id").where(~held_out).select("passenger_id", "from_country", "to_country", "pos")
+        usable.select("passenger_id", "pos")
+        .join(held.hint("shuffle_hash"), "passenger_id")
+        .where(~held_out)
+        .select("passenger_id", "pos.from_country", "pos.to_country", "pos")
     )
     previous = training.groupBy("passenger_id").agg(F.max("pos").alias("prev"))
     test = held.select(
