@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from wayfare.operators import companions, itineraries, models, traffic
+from wayfare.operators import companions, graphs, itineraries, models, traffic
 from wayfare.plans import jobs
 
 
@@ -111,6 +111,12 @@ def test_destinations_are_learnt_without_sorting_legs_to_join_them(spark, skewed
     assert "ShuffledHashJoin [passenger_id" in _plan(models.next_destination_model(jobs.legs_of(spark, skewed)))
 
 
+def test_neighbours_of_a_hub_are_not_sorted(spark, large_tables):
+    parents = spark.createDataFrame([(n, 0) for n in range(1, 50)], "node long, parent long")
+    for rounds in (graphs._large_star, graphs._small_star):
+        assert "SortMergeJoin" not in _plan(rounds(parents))
+
+
 def test_flights_are_sized_without_repeating_legs(spark, skewed):
     loads = traffic.flight_loads(jobs.legs_of(spark, skewed))
     assert "Expand" not in _plan(loads)

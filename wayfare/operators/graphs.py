@@ -20,7 +20,8 @@ def _large_star(parents: DataFrame) -> DataFrame:
     both = parents.select(F.col("node").alias("u"), F.col("parent").alias("v")).unionByName(
         parents.select(F.col("parent").alias("u"), F.col("node").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # One row per node is hashed; sorting would hold all neighbours of a hub in one task.
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).hint("shuffle_hash")
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -31,7 +32,7 @@ def _large_star(parents: DataFrame) -> DataFrame:
 def _small_star(parents: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = parents.groupBy("node").agg(F.min("parent").alias("m"))
-    spokes = parents.join(smallest, "node").select(F.col("parent").alias("node"), F.col("m").alias("parent"))
+    spokes = parents.join(smallest.hint("shuffle_hash"), "node").select(F.col("parent").alias("node"), F.col("m").alias("parent"))
     centres = smallest.select("node", F.col("m").alias("parent"))
     return spokes.unionByName(centres).where(F.col("node") != F.col("parent")).distinct()
 
